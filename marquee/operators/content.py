@@ -52,6 +52,21 @@ def similar_for_titles(vectors: DataFrame, items: DataFrame, queries: DataFrame,
                                       "title", "score")
 
 
+def approx_similar_for_titles(vectors: DataFrame, items: DataFrame, queries: DataFrame,
+                             k: int = 10, max_df: int = 1000) -> DataFrame:
+    """As :func:`similar_for_titles`, with candidates limited to items sharing a rare term."""
+    matched = catalog.resolve_titles(queries, items)
+    near = similarity.approx_nearest(vectors.withColumnRenamed("tmdb_id", "id"),
+                                     matched.select(F.col("tmdb_id").alias("id")), k, max_df)
+    titles = items.select(F.col("tmdb_id").alias("item"), "title")
+    named = near.join(titles, "item").select(
+        F.col("query_item").alias("query_tmdb_id"), "rank", F.col("item").alias("tmdb_id"),
+        "title", "score")
+    return matched.select("query_id", F.col("tmdb_id").alias("query_tmdb_id")).join(
+        named, "query_tmdb_id").select("query_id", "query_tmdb_id", "rank", "tmdb_id",
+                                       "title", "score")
+
+
 def all_item_neighbours(vectors: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """Neighbours of every item of the catalog."""
     return neighbours_of(vectors, items, items.select("tmdb_id"), k)

@@ -136,3 +136,41 @@ def nearest(vectors: DataFrame, query_ids: DataFrame, item_ids: DataFrame, k: in
     order = [F.round("score", 6).desc(), F.col("item").asc()]
     return top_k_per_group(per_block, ["query_item"], order, k).select(
         "query_item", "rank", "item", "score")
+
+
+def approx_nearest(vectors: DataFrame, query_ids: DataFrame, k: int = 10,
+                   max_df: int = 1000) -> DataFrame:
+    """Approximate top ``k`` by dot product, with exact scores, at catalog scale.
+
+    Candidates are the items sharing at least one term held by at most ``max_df``
+    items with the query; such a term puts at most ``max_df`` squared pairs in one
+    task, so the candidate join grows linearly with the catalog. Each candidate's
+    score is then completed exactly with the contributions of the common terms.
+    Items that share only common terms with the query are missed; their scores are
+    low, which is what bounds the loss of recall. Zero scores never appear.
+    Returns ``query_item, rank, item, score``.
+    """
+    postings = vectors.select("id", "term", F.col("weight").alias("w"))
+    queries = query_ids.select("id").distinct()
+    df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    rare = postings.join(df.where(F.col("df") <= max_df).select("term"), "term", "left_semi")
+    common = postings.join(df.where(F.col("df") > max_df).select("term"), "term", "left_semi")
+
+    q_rare = rare.join(queries, "id", "left_semi").select(
+        F.col("id").alias("query_item"), "term", F.col("w").alias("wq"))
+    i_rare = rare.select(F.col("id").alias("item"), "term", F.col("w").alias("wi"))
+    partial = (q_rare.join(i_rare, "term").where(F.col("query_item") != F.col("item"))
+               .groupBy("query_item", "item").agg(F.sum(F.col("wq") * F.col("wi")).alias("part")))
+
+    q_common = common.join(queries, "id", "left_semi").select(
+        F.col("id").alias("query_item"), "term", F.col("w").alias("wq"))
+    i_common = common.select(F.col("id").alias("item"), "term", F.col("w").alias("wi"))
+    rest = (partial.select("query_item", "item").join(q_common, "query_item")
+            .join(i_common, ["item", "term"])
+            .groupBy("query_item", "item").agg(F.sum(F.col("wq") * F.col("wi")).alias("rest")))
+    scored = (partial.join(rest, ["query_item", "item"], "left")
+              .select("query_item", "item",
+                      (F.col("part") + F.coalesce(F.col("rest"), F.lit(0.0))).alias("score")))
+    order = [F.round("score", 6).desc(), F.col("item").asc()]
+    return top_k_per_group(scored, ["query_item"], order, k).select(
+        "query_item", "rank", "item", "score")

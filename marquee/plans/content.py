@@ -8,6 +8,7 @@ shared folder (``spark.checkpoint.dir``) and return it read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import catalog, charts, content, credits, text
 from marquee.sources.sinks import write_table
@@ -98,7 +99,7 @@ def overview_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 def overview_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     items = load_items(spark, folder)
     counts = text.term_counts(items, "overview")
-    return text.vocabulary(counts, items.agg({"*": "count"}).scalar())
+    return text.vocabulary(counts, items.agg(F.count(F.lit(1))).scalar())
 
 
 def overview_tfidf(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,6 +127,15 @@ def similar_by_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return content.similar_for_titles(vectors, items, read_table(spark, folder, "title_queries"))
 
 
+def approx_plot_neighbours(spark: SparkSession, folder: str, max_df: int = 1000) -> DataFrame:
+    """Plot neighbours of requested titles from rare-term candidates, scored exactly."""
+    items = load_items(spark, folder)
+    vectors = _vectors_table(spark, content.plot_vectors(items), folder, "plot-vectors")
+    return content.approx_similar_for_titles(vectors, items,
+                                             read_table(spark, folder, "title_queries"),
+                                             max_df=max_df)
+
+
 def plot_neighbours_all_items(spark: SparkSession, folder: str) -> DataFrame:
     items = load_items(spark, folder)
     out = job_dir(spark, "plot-neighbours", folder)

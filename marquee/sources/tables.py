@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``; jobs that cut lineage or keep
-    state need it and fail when it is not set.
+    It is the session's ``spark.checkpoint.dir``. On a cluster it must be set, since
+    every executor has to reach it. Only a local-mode session without one gets a
+    fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs write their tables under it")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs write their tables under it")
     return path.rstrip("/")
 
 

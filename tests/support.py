@@ -25,10 +25,8 @@ def make_session() -> SparkSession:
                .config("spark.driver.memory", "8g"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="marquee-ckpt-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-ckpt-", dir="/tmp"))
     return spark
 
 
