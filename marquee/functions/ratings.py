@@ -10,9 +10,13 @@ VALID_STARS = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
 
 
 def is_valid_rating(rating: Column | str = "rating") -> Column:
-    """True for a non-NULL rating on the half-star scale, False otherwise (never NULL)."""
+    """True for a non-NULL rating on the half-star scale, False otherwise (never NULL).
+
+    Written as ``IS NOT NULL AND IN (...)`` so that the filter is pushed into the
+    Parquet scan, where row-group statistics can skip data.
+    """
     col = F.col(rating) if isinstance(rating, str) else rating
-    return F.coalesce(col.isin(*VALID_STARS), F.lit(False))
+    return col.isNotNull() & col.isin(*VALID_STARS)
 
 
 def rating_problem(rating: Column | str = "rating") -> Column:

@@ -22,10 +22,15 @@ def tokens(docs: DataFrame, text: str, stop_words=ENGLISH_STOP_WORDS,
 
 def term_counts(docs: DataFrame, text: str, stop_words=ENGLISH_STOP_WORDS,
                 id_col: str = "tmdb_id") -> DataFrame:
-    """One row per (document, term) with the term's count ``tf``; empty documents have none."""
+    """One row per (document, term) with the term's count ``tf``; empty documents have none.
+
+    ``explode_outer`` plus a NULL filter, rather than ``explode``: for ``explode`` the
+    optimizer adds a ``size(tokens) > 0`` filter that would tokenise every text twice.
+    """
     exploded = tokens(docs, text, stop_words, id_col).select(
-        id_col, F.explode("tokens").alias("term"))
-    return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+        id_col, F.explode_outer("tokens").alias("term"))
+    return (exploded.where(F.col("term").isNotNull())
+            .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def vocabulary(counts: DataFrame, n_docs, id_col: str = "tmdb_id") -> DataFrame:
