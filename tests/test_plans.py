@@ -31,7 +31,7 @@ def test_no_products_or_row_udfs(spark, sf001, job):
 
 def test_rating_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(ratings.movie_rating_stats(spark, sf001))
-    assert "PushedFilters: [In(rating," in plan
+    assert "In(rating, [0.5" in plan and "IsNotNull(rating)" in plan
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
 
 
