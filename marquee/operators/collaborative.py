@@ -8,13 +8,18 @@ prediction and are counted as dropped rather than scored as NaN.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import blocks, evaluation
 from marquee.operators import ratings as ops
+from marquee.operators.ranking import global_rank
 from marquee.operators.recommend import top_unrated
+from marquee.sources import files
+from marquee.sources.tables import shared_dir
 
 RANKS = (4, 8, 12)
 MIN_SUPPORT = 25
@@ -29,9 +34,101 @@ def als(rank: int = 8, max_iter: int = 10, reg: float = 0.1, seed: int = 5,
                numItemBlocks=blocks_per_side)
 
 
-def fit(ratings: DataFrame, rank: int = 8, **kwargs) -> ALSModel:
-    """Fit on ``user_id, movie_id, rating`` rows (ids must fit 32 bits)."""
-    return als(rank, **kwargs).fit(ratings.select("user_id", "movie_id", "rating"))
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+
+class IndexedModel:
+    """An ALS model fitted on dense 32-bit indexes of ids that do not fit 32 bits.
+
+    ``users`` and ``items`` map ``user_id`` / ``movie_id`` to ``idx``; they are
+    written tables, so the mapping is fixed. The model offers what the jobs use
+    from ``ALSModel``: ``rank``, ``userFactors``, ``itemFactors`` (in original ids)
+    and ``transform`` (unseen ids dropped).
+    """
+
+    def __init__(self, model: ALSModel, users: DataFrame, items: DataFrame):
+        self.model, self.users, self.items = model, users, items
+        self.rank = model.rank
+
+    @property
+    def userFactors(self) -> DataFrame:
+        return self.model.userFactors.join(self.users, F.col("id") == F.col("idx")).select(
+            F.col("user_id").alias("id"), "features")
+
+    @property
+    def itemFactors(self) -> DataFrame:
+        return self.model.itemFactors.join(self.items, F.col("id") == F.col("idx")).select(
+            F.col("movie_id").alias("id"), "features")
+
+    def transform(self, pairs: DataFrame) -> DataFrame:
+        mapped = (pairs.join(self.users.withColumnRenamed("idx", "__u"), "user_id")
+                  .join(self.items.withColumnRenamed("idx", "__m"), "movie_id"))
+        inner = self.model.copy().setUserCol("__u").setItemCol("__m")
+        return inner.transform(mapped).drop("__u", "__m")
+
+    def save(self, path: str, overwrite: bool = False) -> None:
+        writer = self.model.write()
+        (writer.overwrite() if overwrite else writer).save(f"{path}/als")
+        mode = "overwrite" if overwrite else "errorifexists"
+        self.users.write.mode(mode).parquet(f"{path}/users")
+        self.items.write.mode(mode).parquet(f"{path}/items")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "IndexedModel":
+        return cls(ALSModel.load(f"{path}/als"), spark.read.parquet(f"{path}/users"),
+                   spark.read.parquet(f"{path}/items"))
+
+
+def ids_fit_32_bits(ratings: DataFrame) -> bool:
+    """Whether every user and movie id fits a 32-bit integer (one aggregate pass)."""
+    r = ratings.agg(F.min("user_id"), F.max("user_id"), F.min("movie_id"),
+                    F.max("movie_id")).first()
+    return all(v is None or INT_MIN <= v <= INT_MAX for v in r)
+
+
+def dense_index(ids: DataFrame, key: str, path: str) -> DataFrame:
+    """``key, idx``: distinct ids numbered 0..n-1 in id order, written to ``path``.
+
+    The numbering comes from a global rank (range partitioning and per-partition
+    offsets), so no single task sees all ids.
+    """
+    ranked = global_rank(ids.select(key).distinct(), [F.col(key).asc()], "idx")
+    ranked.select(key, (F.col("idx") - 1).cast("int").alias("idx")).write.parquet(path)
+    return ids.sparkSession.read.parquet(path)
+
+
+def fit(ratings: DataFrame, rank: int = 8, **kwargs):
+    """Fit on ``user_id, movie_id, rating`` rows.
+
+    Ids that fit 32 bits go to ALS as they are. Otherwise both id columns are
+    mapped to dense indexes first and an :class:`IndexedModel` is returned.
+    """
+    rows = ratings.select("user_id", "movie_id", "rating")
+    if ids_fit_32_bits(rows):
+        return als(rank, **kwargs).fit(rows)
+    base = f"{shared_dir(rows.sparkSession)}/marquee/ids-{uuid.uuid4().hex[:12]}"
+    users = dense_index(rows, "user_id", f"{base}/users")
+    items = dense_index(rows, "movie_id", f"{base}/items")
+    mapped = (rows.join(users, "user_id").select(F.col("idx").alias("user_id"), "movie_id", "rating")
+              .join(items, "movie_id").select("user_id", F.col("idx").alias("movie_id"), "rating"))
+    return IndexedModel(als(rank, **kwargs).fit(mapped), users, items)
+
+
+def save(model, path: str, overwrite: bool = False) -> str:
+    """Save a fitted model (plain or indexed) to ``path``; replace only when asked."""
+    if isinstance(model, IndexedModel):
+        model.save(path, overwrite)
+    else:
+        writer = model.write()
+        (writer.overwrite() if overwrite else writer).save(path)
+    return path
+
+
+def load(spark: SparkSession, path: str):
+    """Load a model saved by :func:`save`."""
+    if files.exists(spark, f"{path}/users"):
+        return IndexedModel.load(spark, path)
+    return ALSModel.load(path)
 
 
 def training_rows(ratings: DataFrame, new: DataFrame | None = None) -> DataFrame:
@@ -50,7 +147,7 @@ def factor_table(model: ALSModel) -> DataFrame:
                                                   F.col("id").cast("bigint"), "features")))
 
 
-def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def predict(model, pairs: DataFrame) -> DataFrame:
     """``pairs`` with a float ``prediction``; pairs with an unseen user or movie are dropped.
 
     The model reads the ids as 32-bit integers; they are returned as 64-bit, as stored.

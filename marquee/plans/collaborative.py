@@ -178,5 +178,5 @@ def save_and_reload_model(spark: SparkSession, folder: str, rank: int = 8) -> Da
     """Save a fitted model, load it back from the folder, score the requests with it."""
     path = f"{job_dir(spark, 'model', folder)}/als"
     save_model(spark, folder, path, rank)
-    loaded = sinks.load_model(path)
+    loaded = sinks.load_model(path, spark)
     return score_requests(loaded, read_table(spark, folder, "score_requests"))

@@ -38,9 +38,9 @@ def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Score the request stream with the saved model, fitting and saving it if absent."""
     base = job_dir(spark, "stream-requests", folder, fresh=False)
     model_path = f"{base}/model"
-    if not files.exists(spark, f"{model_path}/metadata"):
+    if not files.exists(spark, model_path):
         collaborative.save_model(spark, folder, model_path)
-    model = sinks.load_model(model_path)
+    model = sinks.load_model(model_path, spark)
     qstream.score_stream(spark, model, folder, "score_requests.parquet", f"{base}/scored",
                          f"{base}/unscorable", f"{base}/checkpoint")
     return qstream.read_outputs(spark, f"{base}/scored", qstream.SCORED_SCHEMA)

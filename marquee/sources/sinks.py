@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators import collaborative
 from marquee.sources import files
 
 
@@ -42,14 +42,11 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.parquet(table).select(*names)
 
 
-def save_model(model: ALSModel, path: str, overwrite: bool = False) -> str:
+def save_model(model, path: str, overwrite: bool = False) -> str:
     """Save the model passed in; an existing folder is replaced only when asked."""
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
-    return path
+    return collaborative.save(model, path, overwrite)
 
 
-def load_model(path: str) -> ALSModel:
-    return ALSModel.load(path)
+def load_model(path: str, spark: SparkSession | None = None):
+    """Load a model written by :func:`save_model`."""
+    return collaborative.load(spark or SparkSession.getActiveSession(), path)

@@ -109,3 +109,29 @@ def test_rank_selection_marks_one_best(spark, sf001):
     assert sum(r["is_best"] for r in table) == 1
     best = min(table, key=lambda r: (r["rmse"], r["rank"]))
     assert best["is_best"]
+
+
+def test_ids_beyond_32_bits_are_indexed(spark, sf001, scratch):
+    big = 10 ** 12
+    valid = ops.valid_ratings(read_table(spark, sf001, "user_ratings")).select(
+        (F.col("user_id") + big).alias("user_id"), (F.col("movie_id") + big).alias("movie_id"),
+        "rating", "rated_at")
+    model = cf.fit(valid, 4)
+    assert isinstance(model, cf.IndexedModel)
+    pred = cf.predict(model, valid)
+    assert pred.count() == valid.count()
+    assert pred.agg(F.min("user_id")).first()[0] > big
+    err = evaluation.prediction_error(pred).first()["rmse"]
+    assert err < evaluation.mean_baseline(valid, valid).first()["rmse"]
+    path = sinks.save_model(model, f"{scratch}/indexed")
+    loaded = sinks.load_model(path, spark)
+    pairs = valid.select("user_id", "movie_id").distinct()
+    a = cf.predict(model, pairs).toPandas()
+    b = cf.predict(loaded, pairs).toPandas()
+    both = a.merge(b, on=["user_id", "movie_id"])
+    assert len(both) == len(a) and np.allclose(both.prediction_x, both.prediction_y, rtol=1e-6)
+    users = valid.select("user_id").distinct().limit(5)
+    supported = cf.support(valid, valid.select("movie_id", F.lit("t").alias("title")).distinct(), 5)
+    recs = cf.recommend(model, users, supported, valid.select("user_id", "movie_id"), k=3)
+    assert recs.count() == 15
+    assert recs.join(valid.select("user_id", "movie_id"), ["user_id", "movie_id"]).count() == 0
