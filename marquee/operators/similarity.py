@@ -27,6 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators import blocks
 from marquee.operators.ranking import top_k_per_group
 
 # The block kernel runs in Python workers; shipping this module by value means the
@@ -97,7 +98,7 @@ def _with_empty(postings: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, query_ids: DataFrame, item_ids: DataFrame, k: int = 10,
-            query_block: int = 256, item_block: int = 4096) -> DataFrame:
+            query_block: int = 1024, item_block: int = 4096) -> DataFrame:
     """Top ``k`` items of ``item_ids`` for each id of ``query_ids`` by dot product.
 
     ``vectors`` holds ``id, term, weight``. A query never returns itself. Scores are
@@ -108,8 +109,8 @@ def nearest(vectors: DataFrame, query_ids: DataFrame, item_ids: DataFrame, k: in
     postings = vectors.select("id", "term", F.col("weight").alias("w"))
     queries = query_ids.select("id").distinct()
     items = item_ids.select("id").distinct()
-    n_qb = F.ceil(queries.agg(F.count(F.lit(1))).scalar() / F.lit(query_block))
-    n_ib = F.ceil(items.agg(F.count(F.lit(1))).scalar() / F.lit(item_block))
+    n_qb = blocks.block_count(queries, query_block)
+    n_ib = blocks.block_count(items, item_block, min_block=item_block)
 
     q_side = (_with_empty(postings.join(queries, "id", "left_semi"), queries)
               .withColumn("qb", F.pmod(F.xxhash64("id"), n_qb))

@@ -27,17 +27,23 @@ def _part(tagged: DataFrame, name: str) -> DataFrame:
     return tagged.where(F.col("part") == name).drop("part")
 
 
+def _write_factors(model, out: str) -> DataFrame:
+    """User and movie factors, written as the tables ``kind=user`` and ``kind=movie``."""
+    factors = cf.factor_table(model)
+    factors.write.partitionBy("kind").parquet(out)
+    return factors.sparkSession.read.parquet(out).select("kind", "id", "features")
+
+
 def train_als_model(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
     """Fit on all valid ratings; user and movie factors are written and returned."""
     model = cf.fit(_valid(spark, folder), rank)
-    return sinks.write_table(cf.factor_table(model), f"{job_dir(spark, 'factors', folder)}/factors")
+    return _write_factors(model, f"{job_dir(spark, 'factors', folder)}/factors")
 
 
 def retrain_with_new_ratings(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
     """Refit from scratch on valid ratings plus every non-NULL new rating."""
     model = cf.fit(_with_new(spark, folder), rank)
-    out = job_dir(spark, "factors-with-new", folder)
-    return sinks.write_table(cf.factor_table(model), f"{out}/factors")
+    return _write_factors(model, f"{job_dir(spark, 'factors-with-new', folder)}/factors")
 
 
 def holdout_predictions(spark: SparkSession, folder: str, rank: int = 4) -> DataFrame:
