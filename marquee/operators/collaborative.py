@@ -27,7 +27,12 @@ MIN_SUPPORT = 25
 
 def als(rank: int = 8, max_iter: int = 10, reg: float = 0.1, seed: int = 5,
         blocks_per_side: int = 10) -> ALS:
-    """The estimator. Block counts are fixed because they change the fitted factors."""
+    """The estimator.
+
+    The block count changes the fitted factors, so it is fixed for a given cluster:
+    at least 10 (Spark's default), and one per core on larger clusters so that
+    every core takes part in each half-iteration.
+    """
     return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=False,
                nonnegative=False, userCol="user_id", itemCol="movie_id", ratingCol="rating",
                coldStartStrategy="drop", numUserBlocks=blocks_per_side,
@@ -104,6 +109,8 @@ def fit(ratings: DataFrame, rank: int = 8, **kwargs):
     mapped to dense indexes first and an :class:`IndexedModel` is returned.
     """
     rows = ratings.select("user_id", "movie_id", "rating")
+    kwargs.setdefault("blocks_per_side",
+                      max(10, rows.sparkSession.sparkContext.defaultParallelism))
     if ids_fit_32_bits(rows):
         return als(rank, **kwargs).fit(rows)
     base = f"{shared_dir(rows.sparkSession)}/marquee/ids-{uuid.uuid4().hex[:12]}"
@@ -147,6 +154,17 @@ def factor_table(model: ALSModel) -> DataFrame:
                                                   F.col("id").cast("bigint"), "features")))
 
 
+def ratings_from_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Literal ``(user_id, movie_id, rating)`` rows, e.g. a new user's first ratings."""
+    return spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+
+
+def predict_one(model, spark: SparkSession, user_id: int, movie_id: int) -> DataFrame:
+    """The predicted rating of one (user, movie) pair; no row when either is unknown."""
+    pair = spark.createDataFrame([(user_id, movie_id)], "user_id bigint, movie_id bigint")
+    return predict(model, pair)
+
+
 def predict(model, pairs: DataFrame) -> DataFrame:
     """``pairs`` with a float ``prediction``; pairs with an unseen user or movie are dropped.
 

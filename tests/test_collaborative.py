@@ -135,3 +135,13 @@ def test_ids_beyond_32_bits_are_indexed(spark, sf001, scratch):
     recs = cf.recommend(model, users, supported, valid.select("user_id", "movie_id"), k=3)
     assert recs.count() == 15
     assert recs.join(valid.select("user_id", "movie_id"), ["user_id", "movie_id"]).count() == 0
+
+
+def test_predict_one_scores_exactly_the_pair(spark, fitted):
+    valid, model = fitted
+    u, m = valid.select("user_id", "movie_id").first()
+    rows = cf.predict_one(model, spark, u, m).collect()
+    assert [(r["user_id"], r["movie_id"]) for r in rows] == [(u, m)]
+    assert cf.predict_one(model, spark, u, 10 ** 9).count() == 0
+    lit = cf.ratings_from_rows(spark, [(0, m, 4.0)])
+    assert lit.columns == ["user_id", "movie_id", "rating"]
