@@ -216,7 +216,8 @@ def unrated_candidates(users: DataFrame, supported: DataFrame, rated: DataFrame)
     """
     pairs = blocks.all_pairs(users.select("user_id"), supported.select("movie_id", "n_ratings"),
                              "user_id", "movie_id")
-    return pairs.join(rated.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    seen = rated.select("user_id", "movie_id").join(users.select("user_id"), "user_id", "left_semi")
+    return pairs.join(seen, ["user_id", "movie_id"], "left_anti")
 
 
 def recommend(model: ALSModel, users: DataFrame, supported: DataFrame, rated: DataFrame,

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import collaborative, content, ratings, reference_sql, reference_sql_names
+from marquee.plans import collaborative, content, ratings, reference_sql, reference_sql_names, streams
 from tests.support import assert_same, duck
 
-JOBS = {name: getattr(mod, name) for mod in (content, ratings, collaborative)
+JOBS = {name: getattr(mod, name) for mod in (content, ratings, collaborative, streams)
         for name in reference_sql_names() if hasattr(mod, name)}
 
 
