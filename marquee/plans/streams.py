@@ -31,7 +31,7 @@ def stream_movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     base = job_dir(spark, "stream-stats", folder, fresh=False)
     rstream.maintain_movie_stats(spark, folder, "{user_ratings,new_ratings}.parquet",
                                  f"{base}/stats", f"{base}/checkpoint")
-    return rstream.read_snapshot(spark, f"{base}/stats", STATS_SCHEMA)
+    return rstream.current_stats(spark, f"{base}/stats", STATS_SCHEMA)
 
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,35 +59,32 @@ def append_valid_ratings(spark: SparkSession, folder: str, pattern: str, table:
         run_available(q)
 
 
-def latest_snapshot(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest complete ``batch_id=`` snapshot of a table, if any."""
-    done = [d for d in files.list_dirs(spark, table)
-            if d.startswith("batch_id=") and files.exists(spark, f"{table}/{d}/_SUCCESS")]
-    return f"{table}/{max(done)}" if done else None
-
-
 def maintain_movie_stats(spark: SparkSession, folder: str, pattern: str, table: str,
                          checkpoint: str, files_per_batch: int | None = 1) -> None:
     """Keep per-movie counts and means of valid ratings current as files arrive.
 
     The running counts and sums live in the checkpointed state store. Each batch
-    writes the complete statistics as a new snapshot folder named by batch id; a
-    replayed batch rewrites its own snapshot with the same rows.
+    writes only the movies it changed, as a ``batch_id=<n>`` folder; a replayed
+    batch rewrites its own folder with the same rows. Storage grows with the
+    input, not with the catalog times the number of batches.
     """
     source = file_stream(spark, folder, pattern, RATINGS_SCHEMA, files_per_batch)
     stats = (source.where(is_valid_rating("rating")).groupBy("movie_id")
              .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")))
 
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id:012d}")
 
-    query = (stats.writeStream.outputMode("complete").foreachBatch(write_snapshot)
+    query = (stats.writeStream.outputMode("update").foreachBatch(write_changes)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
 
 
-def read_snapshot(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    path = latest_snapshot(spark, table)
-    if path is None:
+def current_stats(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The current statistics: for each movie, its row from the latest batch that changed it."""
+    if not files.list_dirs(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    names = [f.split()[0] for f in schema.split(",")]
+    latest = (spark.read.parquet(table).groupBy(names[0])
+              .agg(F.max_by(F.struct(*names[1:]), "batch_id").alias("s")))
+    return latest.select(names[0], *[F.col(f"s.{n}").alias(n) for n in names[1:]])

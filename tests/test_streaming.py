@@ -43,12 +43,13 @@ def test_append_resumes_without_loss_or_duplicates(spark, sf001, scratch):
 def test_running_stats_equal_batch_aggregate(spark, sf001, scratch):
     new = read_table(spark, sf001, "new_ratings")
     landing = f"{scratch}/landing"
-    _land(spark, new, landing, [0, 1, 2], 3)
+    _land(spark, new, landing, [0, 1], 3)
     rstream.maintain_movie_stats(spark, f"{landing}/*", "*.parquet", f"{scratch}/stats",
                                  f"{scratch}/ckpt")
+    _land(spark, new, landing, [2], 3)
     rstream.maintain_movie_stats(spark, f"{landing}/*", "*.parquet", f"{scratch}/stats",
                                  f"{scratch}/ckpt")
-    got = rstream.read_snapshot(spark, f"{scratch}/stats", "movie_id bigint, n_ratings bigint, "
+    got = rstream.current_stats(spark, f"{scratch}/stats", "movie_id bigint, n_ratings bigint, "
                                 "avg_rating double").toPandas().sort_values("movie_id")
     want = ops.movie_rating_stats(new).toPandas().sort_values("movie_id")
     assert got["movie_id"].tolist() == want["movie_id"].tolist()
