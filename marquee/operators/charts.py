@@ -117,3 +117,24 @@ def approx_vote_threshold(items: DataFrame, quantile: float = 0.9,
     m = approx.scalar()
     n_qualified = items.where(F.col("vote_count") >= m).agg(F.count(F.lit(1))).scalar()
     return approx.select("m_approx", n_qualified.alias("n_qualified"))
+
+
+def grouped_ratings_chart(stats: DataFrame, movies: DataFrame, group: str,
+                          quantile: float = 0.9, k: int = 10) -> DataFrame:
+    """The rating-log chart within each value of ``group``, constants per group.
+
+    ``stats`` holds ``<group>, movie_id, n_ratings, avg_rating``; only movies of the
+    movie list take part. Per group, C is the mean of the movies' mean ratings and
+    m the exact quantile of their rating counts.
+    """
+    rated = (stats.join(movies.select("movie_id", "title"), "movie_id", "inner")
+             .select(group, "movie_id", "title", F.col("n_ratings").alias("vote_count"),
+                     F.col("avg_rating").alias("vote_average")))
+    consts = rated.groupBy(group).agg(F.avg("vote_average").alias("c_g"),
+                                      F.percentile("vote_count", quantile).alias("m_g"))
+    scored = (rated.join(consts, group)
+              .where(F.col("vote_count") >= F.col("m_g"))
+              .withColumn("score", weighted_rating(F.col("vote_count"), F.col("vote_average"),
+                                                   F.col("m_g"), F.col("c_g"))))
+    return top_k_per_group(scored, [group], _score_order("movie_id"), k).select(
+        group, "rank", "movie_id", "title", "vote_count", "vote_average", "score")

@@ -95,3 +95,17 @@ def upsert_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "upserted-ratings", folder)
     merged = ops.upsert_ratings(_ratings(spark, folder), read_table(spark, folder, "new_ratings"))
     return sinks.write_table(merged, f"{out}/ratings")
+
+
+def demographic_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating-log chart per age band, from the ratings of users with a valid profile.
+
+    Demographic filtering: what users of one age band rate highly, with the chart's
+    shrinkage toward that band's own mean.
+    """
+    profiles = ops.profile_problems(read_table(spark, folder, "user_profiles")).where(
+        F.col("problem").isNull()).select("user_id", "age")
+    rows = ops.valid_ratings(_ratings(spark, folder)).join(profiles, "user_id")
+    stats = rows.groupBy("age", "movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),
+                                                F.avg("rating").alias("avg_rating"))
+    return charts.grouped_ratings_chart(stats, read_table(spark, folder, "movies"), "age")
