@@ -109,3 +109,16 @@ def test_approximate_search_reports_exact_scores(spark):
     assert 0 < len(merged) <= len(approx) <= len(exact)
     exact_all = similarity.approx_nearest(vectors, ids, k=10, max_df=10**6).toPandas()
     assert len(exact_all.merge(exact, on=["query_item", "item"])) == len(exact)
+
+
+def test_tokens_match_a_python_reference_on_random_text(spark):
+    import regex
+    rnd = random.Random(11)
+    alphabet = list("abcXYZ019_ -'.,;:!?\t\n") + ["é", "ß", "Ω", "ж", "日", "本", "ǅ", "İ", "ﬁ", "٣"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 60))) for _ in range(300)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    got = {r["id"]: r["tokens"] for r in df.select("id", tokenize("t").alias("tokens")).collect()}
+    stop = set(ENGLISH_STOP_WORDS)
+    for i, t in enumerate(texts):
+        want = [w for w in regex.findall(r"[\p{L}\p{N}_]{2,}", t.lower()) if w not in stop]
+        assert got[i] == want, (t, got[i], want)
