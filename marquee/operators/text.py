@@ -6,8 +6,6 @@ vocabulary is never capped and no row of the catalog needs the whole vocabulary.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +59,3 @@ def unit_counts(counts: DataFrame, id_col: str = "tmdb_id") -> DataFrame:
     norm = F.sqrt(F.sum(F.col("tf") * F.col("tf")).over(Window.partitionBy(id_col)))
     return counts.select(id_col, "term", (F.col("tf") / norm).alias("weight"))
 
-
-def idf_value(n_docs: int, df: int) -> float:
-    """The smoothed idf of a term in ``df`` of ``n_docs`` documents."""
-    return math.log((1 + n_docs) / (1 + df)) + 1.0
