@@ -8,8 +8,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp"
-REQUESTS_SCHEMA = "request_id bigint, user_id bigint, movie_id bigint, requested_at timestamp"
+# Stored times are UTC wall-clock values without a time zone (``timestamp_ntz``), so
+# reading and writing them never depends on the session's time zone.
+RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
+REQUESTS_SCHEMA = ("request_id bigint, user_id bigint, movie_id bigint, "
+                   "requested_at timestamp_ntz")
+
+
+# Version of the layout of the jobs' folders; a new version starts new streams and tables.
+LAYOUT = "v2"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,5 +48,5 @@ def job_dir(spark: SparkSession, job: str, source: str, fresh: bool = True) -> s
     use to resume from their checkpoints.
     """
     key = hashlib.md5(source.encode("utf-8")).hexdigest()[:10]
-    base = f"{shared_dir(spark)}/marquee/{job}-{key}"
+    base = f"{shared_dir(spark)}/marquee/{LAYOUT}/{job}-{key}"
     return f"{base}/run-{uuid.uuid4().hex[:12]}" if fresh else base
