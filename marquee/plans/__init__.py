@@ -14,12 +14,12 @@ from marquee.functions.text import ENGLISH_STOP_WORDS
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def answer_sql(name: str) -> str:
     """The SQL statement stating what job ``name`` returns."""
     sql = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
     words = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
     return sql.replace("{{STOP_WORDS}}", words)
 
 
-def reference_sql_names() -> list[str]:
+def answer_sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

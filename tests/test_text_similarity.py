@@ -111,7 +111,7 @@ def test_approximate_search_reports_exact_scores(spark):
     assert len(exact_all.merge(exact, on=["query_item", "item"])) == len(exact)
 
 
-def test_tokens_match_a_python_reference_on_random_text(spark):
+def test_tokens_match_python_regex_on_random_text(spark):
     import regex
     rnd = random.Random(11)
     alphabet = list("abcXYZ019_ -'.,;:!?\t\n") + ["é", "ß", "Ω", "ж", "日", "本", "ǅ", "İ", "ﬁ", "٣"]
