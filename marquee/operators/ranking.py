@@ -18,6 +18,11 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
             .where(F.col(rank_col) <= k))
 
 
+def preview(df: DataFrame, n: int = 5, order: list[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order`` when given (so that repeated runs agree)."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows overall, numbered from 1 (a take-ordered, then a k-row window)."""
     head = df.orderBy(*order).limit(k)

@@ -26,7 +26,7 @@ def score_stream(spark: SparkSession, model: ALSModel, folder: str, pattern: str
     items = model.itemFactors.select(F.col("id").cast("bigint").alias("fm"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.select("request_id", "user_id", "movie_id")
+        pairs = batch.select("request_id", "user_id", "movie_id").persist()
         preds = (model.transform(pairs)
                  .select("request_id", F.col("user_id").cast("bigint"),
                          F.col("movie_id").cast("bigint"), "prediction"))
@@ -39,6 +39,7 @@ def score_stream(spark: SparkSession, model: ALSModel, folder: str, pattern: str
         (tagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
          .select("request_id", "user_id", "movie_id", "reason")
          .write.mode("overwrite").parquet(f"{unscorable}/batch_id={batch_id:012d}"))
+        pairs.unpersist()
 
     source = file_stream(spark, folder, pattern, REQUESTS_SCHEMA, files_per_batch)
     query = (source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
