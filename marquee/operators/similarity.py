@@ -109,8 +109,8 @@ def nearest(vectors: DataFrame, query_ids: DataFrame, item_ids: DataFrame, k: in
     postings = vectors.select("id", "term", F.col("weight").alias("w"))
     queries = query_ids.select("id").distinct()
     items = item_ids.select("id").distinct()
-    n_qb = blocks.block_count(queries, query_block)
     n_ib = blocks.block_count(items, item_block, min_block=item_block)
+    n_qb = blocks.block_count(queries, query_block, other=n_ib)
 
     q_side = (_with_empty(postings.join(queries, "id", "left_semi"), queries)
               .withColumn("qb", F.pmod(F.xxhash64("id"), n_qb))
