@@ -61,6 +61,7 @@ def holdout_predictions(spark: SparkSession, folder: str, rank: int = 4) -> Data
 
 
 def rank_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation error of ranks 4, 8 and 12 on the 6:2:2 split; the best one is marked."""
     tagged = evaluation.three_way(_valid(spark, folder)).persist()
     table, _ = cf.select_rank(spark, _part(tagged, "train"), _part(tagged, "validation"))
     tagged.unpersist()
@@ -136,6 +137,7 @@ def recommend_new_users(spark: SparkSession, ratings: DataFrame, new: DataFrame,
 
 
 def recommend_for_new_users(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
+    """Top 25 unrated, well-supported movies for each user with new ratings, written."""
     recs, _ = recommend_new_users(spark, read_table(spark, folder, "user_ratings"),
                                   read_table(spark, folder, "new_ratings"),
                                   read_table(spark, folder, "movies"), rank)
@@ -171,6 +173,7 @@ def predict_requested_pairs(spark: SparkSession, folder: str, rank: int = 8) ->
 
 
 def unscorable_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose user or movie never occurs in the training ratings, with the reason."""
     return cf.unscorable(_with_new(spark, folder), read_table(spark, folder, "score_requests"))
 
 

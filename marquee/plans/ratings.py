@@ -16,22 +16,27 @@ def _ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and mean of each movie's valid ratings: the support behind recommendation filters."""
     return ops.movie_rating_stats(_ratings(spark, folder))
 
 
 def user_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user activity: ratings, distinct movies, mean rating, first and last rating time."""
     return ops.user_rating_stats(_ratings(spark, folder))
 
 
 def users_below_min_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with fewer than 20 distinct validly rated movies."""
     return ops.users_below_min_ratings(_ratings(spark, folder))
 
 
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating rows whose movie id is not in the movie list."""
     return ops.orphan_ratings(_ratings(spark, folder), read_table(spark, folder, "movies"))
 
 
 def quarantined_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating rows with a NULL or off-scale rating, with the reason."""
     return ops.quarantined_ratings(_ratings(spark, folder))
 
 
@@ -42,6 +47,7 @@ def latest_rating_per_pair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_weighted_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 10 by weighted rating computed from the rating log itself."""
     stats = ops.movie_rating_stats(_ratings(spark, folder))
     return charts.ratings_chart(stats, read_table(spark, folder, "movies"))
 
@@ -69,6 +75,7 @@ def split_ratings_three_way(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_ratings_two_way(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows tagged train or test (8:2) by the md5 bucket of their pair."""
     return evaluation.two_way(_ratings(spark, folder))
 
 
