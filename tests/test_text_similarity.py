@@ -122,3 +122,26 @@ def test_tokens_match_python_regex_on_random_text(spark):
     for i, t in enumerate(texts):
         want = [w for w in regex.findall(r"[\p{L}\p{N}_]{2,}", t.lower()) if w not in stop]
         assert got[i] == want, (t, got[i], want)
+
+
+def test_block_kernel_chunks_hot_terms(monkeypatch):
+    rnd = random.Random(5)
+    monkeypatch.setattr(similarity, "PAIR_CHUNK", 50)
+    q_rows, i_rows, vecs = [], [], {}
+    for i in range(1, 81):
+        terms = {"hot": rnd.random(), f"r{rnd.randint(0, 9)}": rnd.random()}
+        if i % 13 == 0:
+            terms = {}
+        vecs[i] = terms
+        rows = [(i, t, w) for t, w in terms.items()] or [(i, None, 0.0)]
+        i_rows += rows
+        if i % 2:
+            q_rows += rows
+    q = pd.DataFrame(q_rows, columns=["id", "term", "w"])
+    it = pd.DataFrame(i_rows, columns=["id", "term", "w"])
+    got = similarity._block_scores(q, it, 7)
+    want = _brute_force(vecs, list(range(1, 81)), sorted(q["id"].unique()), 7)
+    for qid, expected in want.items():
+        g = got[got.query_item == qid]
+        assert list(g["item"]) == [i for i, _ in expected]
+        assert list(g["score"]) == pytest.approx([s for _, s in expected], abs=1e-12)
