@@ -31,9 +31,12 @@ def als(rank: int = 8, max_iter: int = 10, reg: float = 0.1, seed: int = 5,
 
     The block count changes the fitted factors, so it is fixed for a given cluster:
     at least 10 (Spark's default), and one per core on larger clusters so that
-    every core takes part in each half-iteration.
+    every core takes part in each half-iteration. Factors are checkpointed to the
+    session's checkpoint folder every 5 iterations, so a lost executor costs at
+    most 5 iterations of recomputation.
     """
     return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=False,
+               checkpointInterval=5,
                nonnegative=False, userCol="user_id", itemCol="movie_id", ratingCol="rating",
                coldStartStrategy="drop", numUserBlocks=blocks_per_side,
                numItemBlocks=blocks_per_side)

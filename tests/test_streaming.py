@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from marquee.functions.ratings import is_valid_rating
 from marquee.operators import ratings as ops
@@ -55,3 +56,29 @@ def test_running_stats_equal_batch_aggregate(spark, sf001, scratch):
     assert got["movie_id"].tolist() == want["movie_id"].tolist()
     assert got["n_ratings"].tolist() == want["n_ratings"].tolist()
     assert (got["avg_rating"].to_numpy() - want["avg_rating"].to_numpy()).max() < 1e-9
+
+
+def test_request_scoring_once_across_restarts(spark, sf001, scratch):
+    from marquee.operators import collaborative as cf
+    from marquee.streaming import requests as qstream
+    ratings = ops.valid_ratings(read_table(spark, sf001, "user_ratings"))
+    model = cf.fit(ratings, 4)
+    reqs = read_table(spark, sf001, "score_requests")
+    landing = f"{scratch}/landing"
+    tagged = reqs.withColumn("slice", reqs["request_id"] % 3)
+    for p in (0, 1):
+        tagged.where(tagged["slice"] == p).drop("slice").coalesce(1).write.parquet(f"{landing}/b{p}")
+    args = (spark, model, f"{landing}/*", "*.parquet", f"{scratch}/scored", f"{scratch}/bad",
+            f"{scratch}/ckpt")
+    qstream.score_stream(*args, files_per_batch=1)
+    tagged.where(tagged["slice"] == 2).drop("slice").coalesce(1).write.parquet(f"{landing}/b2")
+    qstream.score_stream(*args, files_per_batch=1)
+    qstream.score_stream(*args, files_per_batch=1)
+    scored = qstream.read_outputs(spark, f"{scratch}/scored", qstream.SCORED_SCHEMA)
+    bad = qstream.read_outputs(spark, f"{scratch}/bad", qstream.UNSCORABLE_SCHEMA)
+    assert scored.count() == scored.select("request_id").distinct().count()
+    assert scored.count() + bad.count() == reqs.count()
+    direct = cf.predict(model, reqs).select("request_id", F.col("prediction").alias("p"))
+    joined = scored.join(direct, "request_id")
+    assert joined.count() == scored.count()
+    assert joined.where(F.abs(F.col("p") - F.col("prediction")) > 1e-6 * F.abs(F.col("p"))).count() == 0
