@@ -145,3 +145,17 @@ def test_predict_one_scores_exactly_the_pair(spark, fitted):
     assert cf.predict_one(model, spark, u, 10 ** 9).count() == 0
     lit = cf.ratings_from_rows(spark, [(0, m, 4.0)])
     assert lit.columns == ["user_id", "movie_id", "rating"]
+
+
+def test_user_factors_solve_the_regularised_normal_equations(fitted):
+    valid, model = fitted
+    rows = valid.select("user_id", "movie_id", "rating").toPandas()
+    users = {r["id"]: np.array(r["features"], dtype=np.float64) for r in model.userFactors.collect()}
+    items = {r["id"]: np.array(r["features"], dtype=np.float64) for r in model.itemFactors.collect()}
+    worst = 0.0
+    for u, grp in list(rows.groupby("user_id"))[:30]:
+        y = np.vstack([items[m] for m in grp["movie_id"]])
+        lhs = y.T @ y + 0.1 * len(grp) * np.eye(y.shape[1])
+        x = np.linalg.solve(lhs, y.T @ grp["rating"].to_numpy())
+        worst = max(worst, float(np.abs(x - users[u]).max()))
+    assert worst < 1e-4
