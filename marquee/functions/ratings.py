@@ -37,3 +37,24 @@ def hash_bucket(seed: int, user: str = "user_id", item: str = "movie_id",
                        F.col(item).cast("string"))
     head = F.substring(F.md5(text), 1, 8)
     return (F.conv(head, 16, 10).cast("bigint") % F.lit(buckets)).cast("int")
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, computed without a time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    whole_minutes = days * 1440 + F.hour(t) * 60 + F.minute(t)
+    return whole_minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def latest_key(rated_at: str = "rated_at", rating: str = "rating", src: Column | None = None) -> Column:
+    """One sortable number per valid rating row: time first, then ``src``, then rating.
+
+    ``max_by(rating, latest_key())`` picks the latest version with a plain hash
+    aggregate; a ``max`` over a struct of the same fields would force a sort-based one.
+    Valid ratings are half steps, so ``rating * 10`` is a whole number below 100.
+    """
+    key = epoch_micros(rated_at) * 100
+    if src is not None:
+        key = (key + src) * 10
+    return key + (F.col(rating) * 10).cast("bigint")

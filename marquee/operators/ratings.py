@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.ratings import is_valid_rating, rating_problem
+from marquee.functions.ratings import is_valid_rating, latest_key, rating_problem
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 
@@ -41,13 +41,13 @@ def append_ratings(ratings: DataFrame, batch: DataFrame) -> DataFrame:
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """One row per (user, movie): the latest ``rated_at``, then the greatest rating.
 
-    ``max`` over a struct orders by its fields in turn, so this is one grouped
-    aggregate with partial aggregation, independent of arrival order.
+    One grouped hash aggregate with partial aggregation, independent of arrival
+    order: ``max_by`` over a single number that orders by time, then rating.
     """
-    latest = (valid_ratings(ratings).groupBy("user_id", "movie_id")
-              .agg(F.max(F.struct("rated_at", "rating")).alias("v"),
-                   F.count(F.lit(1)).alias("n_versions")))
-    return latest.select("user_id", "movie_id", "v.rating", "v.rated_at", "n_versions")
+    return (valid_ratings(ratings).groupBy("user_id", "movie_id")
+            .agg(F.max_by("rating", latest_key()).alias("rating"),
+                 F.max("rated_at").alias("rated_at"),
+                 F.count(F.lit(1)).alias("n_versions")))
 
 
 def upsert_ratings(ratings: DataFrame, batch: DataFrame) -> DataFrame:
@@ -58,9 +58,9 @@ def upsert_ratings(ratings: DataFrame, batch: DataFrame) -> DataFrame:
     """
     old = valid_ratings(ratings).select(*RATING_COLUMNS, F.lit(0).alias("src"))
     new = valid_ratings(batch).select(*RATING_COLUMNS, F.lit(1).alias("src"))
-    merged = (old.unionByName(new).groupBy("user_id", "movie_id")
-              .agg(F.max(F.struct("rated_at", "src", "rating")).alias("v")))
-    return merged.select("user_id", "movie_id", "v.rating", "v.rated_at")
+    return (old.unionByName(new).groupBy("user_id", "movie_id")
+            .agg(F.max_by("rating", latest_key(src=F.col("src"))).alias("rating"),
+                 F.max("rated_at").alias("rated_at")))
 
 
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -72,16 +72,13 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per-user activity over valid ratings.
 
-    The distinct movie count is taken from a (user, movie) pre-aggregate, so the
-    heaviest user is reduced map-side before its rows are grouped.
+    Catalyst plans the distinct movie count as an aggregate on (user, movie) first,
+    so the heaviest user is reduced map-side before its rows are grouped.
     """
-    pairs = (valid_ratings(ratings).groupBy("user_id", "movie_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
-                  F.min("rated_at").alias("first"), F.max("rated_at").alias("last")))
-    return pairs.groupBy("user_id").agg(
-        F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_movies"),
-        (F.sum("s") / F.sum("n")).alias("avg_rating"),
-        F.min("first").alias("first_rated_at"), F.max("last").alias("last_rated_at"))
+    return valid_ratings(ratings).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.countDistinct("movie_id").alias("n_movies"),
+        F.avg("rating").alias("avg_rating"),
+        F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"))
 
 
 def users_below_min_ratings(ratings: DataFrame, minimum: int = 20) -> DataFrame:
