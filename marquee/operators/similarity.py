@@ -121,9 +121,9 @@ def nearest(vectors: DataFrame, query_ids: DataFrame, item_ids: DataFrame, k: in
 
     def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"query_item": pd.Series([], "int64"),
-                                 "item": pd.Series([], "int64"),
-                                 "score": pd.Series([], "float64")})
+            return pd.DataFrame({"query_item": pd.Series([], dtype="int64"),
+                                 "item": pd.Series([], dtype="int64"),
+                                 "score": pd.Series([], dtype="float64")})
         right = right.rename(columns={"id_": "id", "term_": "term", "w_": "w"})
         return _block_scores(left, right, k)
 
