@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import blocks
 from marquee.operators.ranking import top_k_per_group
+from marquee.operators.topk import best_columns
 
 # The block kernel runs in Python workers; shipping this module by value means the
 # workers need numpy and pandas but not this package.
@@ -81,8 +82,8 @@ def _block_scores(q: pd.DataFrame, i: pd.DataFrame, k: int) -> pd.DataFrame:
     at = np.searchsorted(i_ids, q_ids)
     own = (at < ni) & (i_ids[np.minimum(at, ni - 1)] == q_ids)
     rounded[np.nonzero(own)[0], at[own]] = -np.inf
-    kk = min(k, ni)
-    best = np.argsort(-rounded, axis=1, kind="stable")[:, :kk]
+    best = best_columns(rounded, k)
+    kk = best.shape[1]
     rows = np.repeat(np.arange(nq), kk)
     cols = best.ravel()
     ok = np.isfinite(rounded[rows, cols])
