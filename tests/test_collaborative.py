@@ -166,9 +166,9 @@ def test_block_kernel_handles_empty_sides():
     from marquee.operators.recommend import _block_top
     items = pd.DataFrame({"id": [1, 2], "features": [np.ones(2, np.float32), np.zeros(2, np.float32)]})
     assert _block_top(pd.DataFrame(), items, 3).empty
-    only_rated = pd.DataFrame({"id": [5], "other": [1.0], "features": [None]})
+    only_rated = pd.DataFrame({"id": [5], "rated": [np.array([1])], "features": [None]})
     assert _block_top(only_rated, items, 3).empty
-    users = pd.DataFrame({"id": [5, 5], "other": [None, 1.0],
+    users = pd.DataFrame({"id": [5, 5], "rated": [None, np.array([1])],
                           "features": [np.ones(2, np.float32), None]})
     out = _block_top(users, items, 3)
     assert out["movie_id"].tolist() == [2]
