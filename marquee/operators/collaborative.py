@@ -9,6 +9,7 @@ prediction and are counted as dropped rather than scored as NaN.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -186,20 +187,27 @@ def holdout(model: ALSModel, scored_part: DataFrame) -> DataFrame:
 
 
 def select_rank(spark: SparkSession, train: DataFrame, validation: DataFrame,
-                ranks=RANKS) -> tuple[DataFrame, dict[int, ALSModel]]:
+                ranks=RANKS, parallelism: int = 3) -> tuple[DataFrame, dict[int, object]]:
     """Validation error per rank and the fitted models; ``is_best`` marks the lowest rmse.
 
-    The earlier rank in ``ranks`` wins an exact tie. Each fit is distributed; the
-    loop over the ranks runs on the driver, one small result row per rank.
+    The earlier rank in ``ranks`` wins an exact tie. Each fit is distributed; up to
+    ``parallelism`` ranks are fitted at once from driver threads (as Spark ML's
+    tuning estimators do), which keeps the cluster busy when one fit alone does
+    not fill it. Every fit has its own fixed seed, so the result does not depend
+    on the order in which they finish.
     """
-    models, rows = {}, []
-    for pos, r in enumerate(ranks):
-        models[r] = fit(train, r)
-        res = holdout(models[r], validation).first()
-        rows.append((r, float(res["rmse"]), int(res["n_scored"]), int(res["n_dropped"]), pos))
+    def run(r: int):
+        model = fit(train, r)
+        res = holdout(model, validation).first()
+        return model, (r, float(res["rmse"]), int(res["n_scored"]), int(res["n_dropped"]))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ranks)))) as pool:
+        done = list(pool.map(run, ranks))
+    models = {r: m for r, (m, _) in zip(ranks, done)}
+    rows = [(*row, pos) for pos, (_, row) in enumerate(done)]
     best = min(rows, key=lambda x: (x[1], x[4]))[0]
     table = spark.createDataFrame(
-        [(r, e, s, d, r == best) for r, e, s, d, _ in rows],
+        [(r, e, n, d, r == best) for r, e, n, d, _ in rows],
         "rank int, rmse double, n_scored bigint, n_dropped bigint, is_best boolean")
     return table, models
 
