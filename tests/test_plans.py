@@ -42,3 +42,26 @@ def test_top_k_is_take_ordered(spark, sf001):
 
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(content.weighted_chart_by_genre(spark, sf001))
+
+
+def test_block_products_are_cogroups_not_cross_joins(spark, sf001):
+    from pyspark.sql import functions as F
+    from marquee.operators import collaborative as cf
+    from marquee.operators import content as cops
+    from marquee.operators import ratings as ops
+    from marquee.sources.tables import read_table
+    items = content.load_items(spark, sf001)
+    near = cops.all_item_neighbours(cops.plot_vectors(items), items)
+    valid = ops.valid_ratings(read_table(spark, sf001, "user_ratings"))
+    model = cf.fit(valid, 2)
+    supported = cf.support(valid, read_table(spark, sf001, "movies"), 5)
+    recs = cf.recommend(model, valid.select("user_id").distinct(), supported,
+                        valid.select("user_id", "movie_id"))
+    cands = cf.unrated_candidates(valid.select("user_id").distinct(), supported,
+                                  valid.select("user_id", "movie_id"))
+    for df in (near, recs):
+        plan = _plan(df)
+        assert "FlatMapCoGroupsInPandas" in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "CartesianProduct" not in _plan(cands) and "BroadcastNestedLoopJoin" not in _plan(cands)
+    assert recs.where(F.col("rank") > 25).count() == 0
