@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import near_duplicates, packing, quality, toxicity
-from marquee.sources.tables import read_table
+from marquee.llm import archives, licenses, mixing, near_duplicates, packing, quality, toxicity
+from marquee.sources.sinks import write_table
+from marquee.sources.tables import job_dir, read_table
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,3 +47,48 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
                           f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", sf_dir)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every paragraph of the documents that speaks of licences, with the family it grants."""
+    docs = read_table(spark, sf_dir, "documents")
+    return licenses.scan(docs, licenses.fit(docs))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every page to web archives, equal ones as revisits, and read the records back."""
+    folder = job_dir(spark, "archives", sf_dir)
+    pages = read_table(spark, sf_dir, "pages").select(
+        "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    name = "urn:page:"
+    records = archives.mark_revisits(pages, "page_id").select(
+        F.concat(F.lit(name), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
+        "url", "payload", "sha1", F.concat(F.lit(name), F.col("first").cast("string")).alias("refers_to"))
+    packages = write_table(archives.write_archives(records, f"{folder}/packages"), f"{folder}/list")
+
+    def page(column: str):
+        return F.expr(f"try_cast(substring({column}, {len(name) + 1}) AS BIGINT)")
+
+    return archives.read_archives(packages).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))
+
+
+# Token shares of the training mix. The one big crawl is a domain of its own; languages and
+# sources without an entry weigh the same as their siblings.
+MIX = mixing.Mix({("crawl",): 0.4, ("sites",): 0.6, **{
+    (d, lang): w for d in ("crawl", "sites") for lang, w in
+    {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}.items()}}, other=1.0, share=1.0, epochs=2)
+
+
+def mix(docs: DataFrame, source: str) -> DataFrame:
+    """Documents used by the training mix; words stand for tokens."""
+    domain = F.when(F.col("source") == "src0", "crawl").otherwise("sites")
+    words = F.regexp_count(F.col("text"), F.lit(r"[^\x20\x09-\x0D]+"))
+    return mixing.mix_documents(docs, domain, words, MIX, source)
+
+
+def training_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents the training mix uses, with the number of each use."""
+    return mix(read_table(spark, sf_dir, "documents"), sf_dir).select(
+        "row.doc_id", "row.lang", "row.source", "epoch")
