@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import archives, licenses, mixing, near_duplicates, packing, quality, toxicity
+from marquee.llm import archives, html_text, licenses, mixing, near_duplicates, packing, quality, toxicity
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import job_dir, read_table
 
@@ -24,12 +24,15 @@ def _held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
+    """A model fitted on the stored labels, without the held-out third."""
+    labels = read_table(spark, sf_dir, "labels").where(~_held_out())
+    return toxicity.fit(read_table(spark, sf_dir, "documents"), labels, sf_dir)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the held-out third."""
-    docs = read_table(spark, sf_dir, "documents")
-    labels = read_table(spark, sf_dir, "labels").where(~_held_out())
-    model = toxicity.fit(docs, labels, sf_dir)
-    scored = toxicity.score(docs, model)
+    scored = toxicity.score(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
     return scored.select("row.doc_id", _held_out("row.doc_id").alias("held_out"), "score",
                          (F.col("score") >= toxicity.REJECT_AT).cast("int").alias("predicted"))
 
@@ -41,14 +44,18 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
                         "component_id")
 
 
-def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's place in training sequences, packed along the curve."""
-    pieces = packing.pack(read_table(spark, sf_dir, "documents"),
-                          f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", sf_dir)
+def pack(docs: DataFrame, source: str) -> DataFrame:
+    """The documents' places in training sequences, packed along the curve."""
+    pieces = packing.pack(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", source)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
 
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stored document's place in training sequences."""
+    return pack(read_table(spark, sf_dir, "documents"), sf_dir)
+
+
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every paragraph of the documents that speaks of licences, with the family it grants."""
     docs = read_table(spark, sf_dir, "documents")
@@ -92,3 +99,9 @@ def training_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents the training mix uses, with the number of each use."""
     return mix(read_table(spark, sf_dir, "documents"), sf_dir).select(
         "row.doc_id", "row.lang", "row.source", "epoch")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every stored page."""
+    found = html_text.extract(read_table(spark, sf_dir, "pages"), html_text.train())
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
