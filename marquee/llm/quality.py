@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.rows import keep_where
+
 WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -76,4 +78,4 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, with their columns unchanged."""
-    return measure(docs, text).where("kept").select("row.*")
+    return keep_where(measure(docs, text), F.col("kept")).select("row.*")

@@ -17,6 +17,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.rows import keep_where
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import job_dir
 
@@ -65,7 +66,7 @@ def features(text: Column, lexicon: tuple[str, ...]) -> list[Column]:
 def _lexicon(sample: DataFrame) -> tuple[str, ...]:
     """Word beginnings of 4 to 9 letters whose share of toxic documents is surely above half."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
-    starts = sample.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(
+    starts = sample.select("toxic", words.alias("words")).select("toxic", F.explode_outer(F.array_distinct(
         F.concat(*(F.transform("words", lambda w, k=k: F.substring(w, 1, k)) for k in range(4, 10))))
     ).alias("w"))
     n, p, z = F.col("n"), F.col("p"), 1.96
@@ -74,7 +75,7 @@ def _lexicon(sample: DataFrame) -> tuple[str, ...]:
              .where("n >= 4").withColumn("bound", bound).where("bound > 0.5 and p > 0.9")
              .orderBy(F.desc("bound"), F.length("w"), "w").limit(4 * LEXICON_SIZE))
     kept: list[str] = []
-    for w in sorted({*INSULTS, *(r["w"] for r in found.collect())}, key=len):
+    for w in sorted({*INSULTS, *(r["w"] for r in found.collect() if r["w"])}, key=len):
         if not any(w.startswith(k) for k in kept):    # a shorter beginning already counts it
             kept.append(w)
     return tuple(kept[:LEXICON_SIZE])
@@ -130,4 +131,4 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
 
 def keep_civil(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """The documents scored below ``REJECT_AT``, with their columns unchanged."""
-    return score(docs, model, text).where(F.col("score") < REJECT_AT).select("row.*")
+    return keep_where(score(docs, model, text), F.col("score") < REJECT_AT).select("row.*")
