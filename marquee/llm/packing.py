@@ -46,11 +46,11 @@ class WordEncoder:
             stem = w.rstrip(b".,;:!?")
             ends[w] = len(stem) if stem and stem[-1:].isalpha() else len(w)
         parts = list({p for w, n in ends.items() for p in (w[:n], w[n:]) if p}.difference(self.known))
-        for at in range(0, len(parts), 10_000):
-            some = parts[at: at + 10_000]
-            for p, e in zip(some, self.tokenizer.encode_batch_fast(
-                    [p.decode("utf-8", "replace") for p in some], add_special_tokens=False), strict=True):
-                self.known[p] = np.array(e.ids, "<u2").tobytes()
+        found = self.tokenizer.encode([p.decode("utf-8", "replace") for p in parts], is_pretokenized=True,
+                                      add_special_tokens=False)
+        ids = np.array(found.ids, "<u2").tobytes()
+        starts = (2 * np.searchsorted(np.array(found.word_ids, "i8"), np.arange(len(parts) + 1))).tolist()
+        self.known.update(zip(parts, map(ids.__getitem__, map(slice, starts, starts[1:])), strict=False))
         for w, n in ends.items():
             if n < len(w):
                 self.known[w] = self.known[w[:n]] + self.known[w[n:]]
