@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 KEPT = 64                 # hashes in a fingerprint, 8 hexadecimal digits each
 FIRST_LEVEL = 2           # names of lower levels are too short to tell texts apart
-STEP_BYTES = 1 << 20      # texts are parsed together up to this size, to bound memory
+STEP_BYTES = 1 << 18      # texts are parsed together up to this size, to bound memory
 U = np.uint64
 
 
@@ -41,38 +41,49 @@ def _toss(x: np.ndarray, first: np.ndarray) -> np.ndarray:
     return (2 * place + ((x & lowest) != 0)).astype(np.uint8)
 
 
+def _content(place: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """What a name at a place adds to the name of its phrase."""
+    return _mix(names + place.astype(U) * U(0xD6E8FEB86659FD93))
+
+
+# The same for the 256 names of bytes, at places below 64; phrases of bytes are shorter.
+BYTES = _mix(np.arange(1, 257, dtype=U))
+BYTE_CONTENT = _content(np.repeat(np.arange(64), 256), np.tile(BYTES, 64))
+
+
 def parse_level(names: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the phrases of each document, from the names one level below.
+    """Names of the phrases of each document, from the names one level below (or from bytes).
 
     ``doc`` numbers the document of every name. Runs of one name become one symbol first, so
     neighbours differ; then a phrase starts wherever a label is larger than both neighbours.
     """
-    new = np.empty(len(names), bool)
-    new[:1] = True
-    new[1:] = (names[1:] != names[:-1]) | (doc[1:] != doc[:-1])
-    at = np.flatnonzero(new)
-    runs = np.diff(at, append=len(names)).astype(U)
-    x, doc = names[at], doc[at]
-    x = np.where(runs > 1, _mix(x + runs * U(0x9E3779B97F4A7C15)), x)
-    edge = np.empty(len(x), bool)
+    edge = np.empty(len(names), bool)
     edge[:1] = True
-    edge[1:] = doc[1:] != doc[:-1]
+    np.not_equal(doc[1:], doc[:-1], out=edge[1:])
+    new = edge.copy()
+    new[1:] |= names[1:] != names[:-1]
+    at = np.flatnonzero(new)
+    x, doc, edge = names[at], doc[at], edge[at]
+    runs = np.diff(at, append=len(names))
     first = np.flatnonzero(edge)
     label = _toss(_toss(_toss(x, first), first), first)
     start = edge.copy()
     start[1:-1] |= (label[1:-1] > label[:-2]) & (label[1:-1] > label[2:]) & ~edge[2:]
     at = np.flatnonzero(start)
     place = np.arange(len(x)) - np.repeat(at, np.diff(at, append=len(x)))
-    return _mix(np.add.reduceat(_mix(x + place.astype(U) * U(0xD6E8FEB86659FD93)), at)), doc[at]
+    content = BYTE_CONTENT[(place << 8) | x] if x.dtype == np.uint8 else _content(place, x)
+    long = np.flatnonzero(runs > 1)
+    content[long] = _mix(content[long] + runs[long].astype(U) * U(0x9E3779B97F4A7C15))
+    return _mix(np.add.reduceat(content, at)), doc[at]
 
 
 def _fingerprints(texts: list[bytes]) -> list[str]:
     """Fingerprints of several texts, parsed as one array."""
     sizes = np.array([len(t) for t in texts])
-    doc = np.repeat(np.arange(len(texts)), sizes)
+    doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
     if not len(doc):
         return [""] * len(texts)
-    names, found, level = _mix(np.frombuffer(b"".join(texts), np.uint8).astype(U) + U(1)), [], 0
+    names, found, level = np.frombuffer(b"".join(texts), np.uint8), [], 0
     while True:
         names, doc = parse_level(names, doc)
         level += 1
@@ -82,7 +93,8 @@ def _fingerprints(texts: list[bytes]) -> list[str]:
         names, doc = names[~single], doc[~single]
         if not len(doc):
             break
-    keys = np.unique(np.concatenate(found))
+    keys = np.sort(np.concatenate(found))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
     of = (keys >> U(32)).astype(np.int64)
     keys = keys[np.arange(len(keys)) - np.searchsorted(of, of) < KEPT]
     ends = np.searchsorted(keys >> U(32), np.arange(1, len(texts)).astype(U))
