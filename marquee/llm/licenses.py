@@ -88,7 +88,8 @@ def fit(docs: DataFrame, seed: int = 3, rows: int = SAMPLE_ROWS) -> LicenseModel
     """Fit on varied notices and on at most ``rows`` ordinary paragraphs of ``docs``.
 
     The paragraphs are chosen by a seeded hash of their text, so a rerun picks the same ones.
-    A third of the rows is held out to set how sure a prediction has to be.
+    A third of the rows is held out to set how sure a prediction has to be: between 0.5 and
+    0.9, so that a few odd paragraphs in a small sample cannot rule out every notice.
     """
     plain = [r["p"] for r in docs.select(F.split("text", "\n")[0].alias("p"))
              .where(F.length("p").between(1, 2000) & ~F.col("p").rlike(TERMS))
@@ -115,7 +116,7 @@ def fit(docs: DataFrame, seed: int = 3, rows: int = SAMPLE_ROWS) -> LicenseModel
         F.array_max(F.slice(vector_to_array("probability"), 2, len(NOTICES))).alias("p"))
     cutoff = wrong.agg(F.percentile("p", F.lit(1 - MAX_FALSE))).first()[0]
     data.unpersist()
-    return LicenseModel(families, classes, max(0.5, cutoff or 0.0))
+    return LicenseModel(families, classes, min(0.9, max(0.5, cutoff or 0.0)))
 
 
 def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:

@@ -144,10 +144,10 @@ def group(docs: DataFrame, source: str) -> DataFrame:
 def keep_one(docs: DataFrame, source: str) -> DataFrame:
     """One document of each group, its columns unchanged: the one with the least id.
 
-    Of equal ids the least text hash stays, of repeated rows the first; a group without ids
-    keeps one row too.
+    A row without an id stays only if its whole group has none. Of equal ids the least text
+    hash stays, of repeated rows the first.
     """
-    key = F.coalesce(F.col("doc_id"), F.lit(-1 << 63)).alias("key")
+    key = F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1)).alias("key")
     # Groups without any id are told apart by fingerprint.
     chosen = (group(docs, source).select(key, "text_hash", F.coalesce("component_id", "fp").alias("c"),
                                          F.col("component_id").isNull().alias("no_id"))
