@@ -54,7 +54,7 @@ def latest_key(rated_at: str = "rated_at", rating: str = "rating", src: Column |
     aggregate; a ``max`` over a struct of the same fields would force a sort-based one.
     Valid ratings are half steps, so ``rating * 10`` is a whole number below 100.
     """
-    key = epoch_micros(rated_at) * 100
+    key = epoch_micros(rated_at)
     if src is not None:
-        key = (key + src) * 10
-    return key + (F.col(rating) * 10).cast("bigint")
+        key = key * 10 + src
+    return key * 100 + (F.col(rating) * 10).cast("bigint")

@@ -110,11 +110,11 @@ def fit(ratings: DataFrame, rank: int = 8, **kwargs):
     """Fit on ``user_id, movie_id, rating`` rows.
 
     Ids that fit 32 bits go to ALS as they are. Otherwise both id columns are
-    mapped to dense indexes first and an :class:`IndexedModel` is returned.
+    mapped to dense indexes first and an :class:`IndexedModel` is returned. ``kwargs`` go to
+    :func:`als`; its ``blocks_per_side`` changes the fitted factors slightly, so it has a fixed
+    default and never follows the size of the cluster.
     """
     rows = ratings.select("user_id", "movie_id", "rating")
-    kwargs.setdefault("blocks_per_side",
-                      max(10, rows.sparkSession.sparkContext.defaultParallelism))
     if ids_fit_32_bits(rows):
         return als(rank, **kwargs).fit(rows)
     base = f"{shared_dir(rows.sparkSession)}/marquee/ids-{uuid.uuid4().hex[:12]}"
@@ -172,8 +172,12 @@ def predict_one(model, spark: SparkSession, user_id: int, movie_id: int) -> Data
 def predict(model, pairs: DataFrame) -> DataFrame:
     """``pairs`` with a float ``prediction``; pairs with an unseen user or movie are dropped.
 
-    The model reads the ids as 32-bit integers; they are returned as 64-bit, as stored.
+    A plain model reads the ids as 32-bit integers, so larger ones are unseen by it; ids are
+    returned as 64-bit, as stored.
     """
+    if not isinstance(model, IndexedModel):
+        pairs = pairs.where(F.col("user_id").between(INT_MIN, INT_MAX)
+                            & F.col("movie_id").between(INT_MIN, INT_MAX))
     return (model.transform(pairs)
             .withColumn("user_id", F.col("user_id").cast("bigint"))
             .withColumn("movie_id", F.col("movie_id").cast("bigint")))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.sources.tables import shared_dir
+
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -35,12 +39,16 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     A window without partitions would pull every row into one task. Instead the
     rows are range-partitioned and sorted, each partition counts its rows, the
     small table of counts gives each partition its offset, and a row's rank is its
-    partition's offset plus its position inside the partition.
+    partition's offset plus its position inside the partition. The sorted rows are written
+    once: a second evaluation could draw other range bounds.
     """
     pid, mid = "__part", "__pos"
     ordered = (df.orderBy(*order)
                .withColumn(pid, F.spark_partition_id())
                .withColumn(mid, F.monotonically_increasing_id()))
+    path = f"{shared_dir(df.sparkSession)}/marquee/ranks-{uuid.uuid4().hex[:12]}"
+    ordered.write.parquet(path)
+    ordered = df.sparkSession.read.parquet(path)
     counts = ordered.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         pid, (F.sum("__n").over(Window.orderBy(pid)) - F.col("__n")).alias("__offset"))

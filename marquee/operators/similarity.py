@@ -142,14 +142,16 @@ def nearest(vectors: DataFrame, query_ids: DataFrame, item_ids: DataFrame, k: in
 
 def approx_nearest(vectors: DataFrame, query_ids: DataFrame, k: int = 10,
                    max_df: int = 1000) -> DataFrame:
-    """Approximate top ``k`` by dot product, with exact scores, at catalog scale.
+    """Top ``k`` by dot product of unit-length vectors, mostly from rare-term candidates.
 
     Candidates are the items sharing at least one term held by at most ``max_df``
     items with the query; such a term puts at most ``max_df`` squared pairs in one
     task, so the candidate join grows linearly with the catalog. Each candidate's
     score is then completed exactly with the contributions of the common terms.
-    Items that share only common terms with the query are missed; their scores are
-    low, which is what bounds the loss of recall. Zero scores never appear.
+    An item that shares only common terms with the query scores at most the length of the
+    query's common-term part. Where the last candidate does not beat that, the query is
+    answered by :func:`nearest`, so ``max_df`` changes the speed but not the result. Zero
+    scores never appear.
     Returns ``query_item, rank, item, score``.
     """
     postings = vectors.select("id", "term", F.col("weight").alias("w"))
@@ -174,5 +176,12 @@ def approx_nearest(vectors: DataFrame, query_ids: DataFrame, k: int = 10,
               .select("query_item", "item",
                       (F.col("part") + F.coalesce(F.col("rest"), F.lit(0.0))).alias("score")))
     order = [F.round("score", 6).desc(), F.col("item").asc()]
-    return top_k_per_group(scored, ["query_item"], order, k).select(
-        "query_item", "rank", "item", "score")
+    found = top_k_per_group(scored, ["query_item"], order, k).select(
+        "query_item", "rank", "item", "score").persist()
+    reach = q_common.groupBy("query_item").agg(F.sqrt(F.sum(F.col("wq") * F.col("wq"))).alias("reach"))
+    last = found.where(F.col("rank") == k).select("query_item", "score")
+    final = (last.join(reach, "query_item", "left")
+             .where(F.round("score", 6) > F.coalesce("reach", F.lit(0.0)) + 1e-6).select("query_item"))
+    open_ids = queries.join(final, F.col("id") == F.col("query_item"), "left_anti")
+    rest = nearest(vectors, open_ids, postings.select("id"), k).where(F.col("score") > 0)
+    return found.join(final, "query_item", "left_semi").unionByName(rest)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import collaborative as cf
 from marquee.operators import evaluation
 from marquee.operators import ratings as ops
-from marquee.sources import sinks
+from marquee.sources import files, sinks
 from marquee.sources.tables import job_dir, read_table
 
 PREDICTION_COLUMNS = ("request_id", "user_id", "movie_id", "prediction")
@@ -169,6 +171,9 @@ def predict_requested_pairs(spark: SparkSession, folder: str, rank: int = 8) ->
     out = job_dir(spark, "requests", folder)
     scored = sinks.write_table(score_requests(model, requests), f"{out}/predictions")
     sinks.write_table(cf.unscorable(training, requests), f"{out}/unscorable")
+    total = requests.agg(F.count(F.lit(1)).alias("n_requests"))
+    counts = total.withColumn("n_scored", scored.agg(F.count(F.lit(1))).scalar())
+    sinks.write_table(counts.withColumn("n_dropped", F.col("n_requests") - F.col("n_scored")), f"{out}/counts")
     return scored
 
 
@@ -183,9 +188,23 @@ def save_model(spark: SparkSession, folder: str, path: str, rank: int = 8,
     return sinks.save_model(cf.fit(_with_new(spark, folder), rank), path, overwrite)
 
 
+def save_new_model(spark: SparkSession, folder: str, rank: int = 8) -> str:
+    """Fit and save a model in a folder of its own, marked when complete; returns its path."""
+    run = f"{job_dir(spark, 'model', folder, fresh=False)}/{time.time_ns():020d}"
+    save_model(spark, folder, f"{run}/als", rank)
+    spark.range(1).write.parquet(f"{run}/done")
+    return f"{run}/als"
+
+
+def saved_model(spark: SparkSession, folder: str) -> str | None:
+    """Path of the model that was saved last for ``folder``, by this run or an earlier one."""
+    base = job_dir(spark, "model", folder, fresh=False)
+    runs = [r for r in files.list_dirs(spark, base) if files.exists(spark, f"{base}/{r}/done/_SUCCESS")]
+    return f"{base}/{max(runs)}/als" if runs else None
+
+
 def save_and_reload_model(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
     """Save a fitted model, load it back from the folder, score the requests with it."""
-    path = f"{job_dir(spark, 'model', folder)}/als"
-    save_model(spark, folder, path, rank)
-    loaded = sinks.load_model(path, spark)
+    save_new_model(spark, folder, rank)
+    loaded = sinks.load_model(saved_model(spark, folder), spark)
     return score_requests(loaded, read_table(spark, folder, "score_requests"))

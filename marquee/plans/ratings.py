@@ -89,12 +89,18 @@ def mean_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The rating table after appending the new batch once; a rerun does not append it again."""
+    """The rating table with the new batch appended; a rerun does not append it again.
+
+    A batch is named by its content (row count and the sum of the rows' hashes), so other
+    ratings under the same table name are another batch.
+    """
     table = job_dir(spark, "appended-ratings", folder, fresh=False)
-    sinks.append_batch(read_table(spark, folder, "new_ratings").select(*ops.RATING_COLUMNS),
-                       table, "new_ratings")
-    return ops.append_ratings(_ratings(spark, folder),
-                              sinks.read_batches(spark, table, RATINGS_SCHEMA))
+    new = read_table(spark, folder, "new_ratings").select(*ops.RATING_COLUMNS)
+    n, total = new.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*new.columns).cast("decimal(38,0)"))).first()
+    batch = f"{n}_{total or 0}"
+    sinks.append_batch(new, table, batch)
+    stored = spark.read.schema(RATINGS_SCHEMA).parquet(f"{table}/batch_id={batch}")
+    return ops.append_ratings(_ratings(spark, folder), stored)
 
 
 def upsert_new_ratings(spark: SparkSession, folder: str) -> DataFrame:

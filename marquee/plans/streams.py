@@ -1,6 +1,7 @@
 """Streaming jobs over a folder of stored tables.
 
-The tables' files act as the landing folder of each stream. Checkpoints and
+The tables' files act as the landing folder of each stream; each table is matched by a
+pattern, which finds it both as one file and as a folder of part files. Checkpoints and
 outputs live in a folder that is stable for the input folder, so calling a job
 again resumes from its checkpoint instead of starting over.
 """
@@ -21,26 +22,26 @@ STATS_SCHEMA = "movie_id bigint, n_ratings bigint, avg_rating double"
 def stream_append_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the new ratings into the ratings table; bad rows go to the quarantine."""
     base = job_dir(spark, "stream-append", folder, fresh=False)
-    rstream.append_valid_ratings(spark, folder, "new_ratings.parquet", f"{base}/ratings",
+    rstream.append_valid_ratings(spark, folder, "new_ratings.parque[t]", f"{base}/ratings",
                                  f"{base}/quarantine", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/ratings").select(*rstream.RATING_COLUMNS)
+    if not files.exists(spark, f"{base}/ratings"):
+        return spark.createDataFrame([], RATINGS_SCHEMA)
+    return spark.read.schema(RATINGS_SCHEMA).parquet(f"{base}/ratings")
 
 
 def stream_movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-movie statistics kept current over the rating log followed by the new ratings."""
     base = job_dir(spark, "stream-stats", folder, fresh=False)
-    rstream.maintain_movie_stats(spark, folder, "{user_ratings,new_ratings}.parquet",
+    rstream.maintain_movie_stats(spark, folder, "{user_ratings,new_ratings}.parque[t]",
                                  f"{base}/stats", f"{base}/checkpoint")
     return rstream.current_stats(spark, f"{base}/stats", STATS_SCHEMA)
 
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the request stream with the saved model, fitting and saving it if absent."""
+    """Score the request stream with the model saved last, fitting and saving one if absent."""
     base = job_dir(spark, "stream-requests", folder, fresh=False)
-    model_path = f"{base}/model"
-    if not files.exists(spark, model_path):
-        collaborative.save_model(spark, folder, model_path)
-    model = sinks.load_model(model_path, spark)
-    qstream.score_stream(spark, model, folder, "score_requests.parquet", f"{base}/scored",
+    path = collaborative.saved_model(spark, folder) or collaborative.save_new_model(spark, folder)
+    model = sinks.load_model(path, spark)
+    qstream.score_stream(spark, model, folder, "score_requests.parque[t]", f"{base}/scored",
                          f"{base}/unscorable", f"{base}/checkpoint")
     return qstream.read_outputs(spark, f"{base}/scored", qstream.SCORED_SCHEMA)

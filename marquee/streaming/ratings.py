@@ -22,11 +22,11 @@ RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the Parquet files, or folders of such files, in ``folder`` that match ``pattern``."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def run_available(query) -> None:
@@ -60,7 +60,7 @@ def append_valid_ratings(spark: SparkSession, folder: str, pattern: str, table:
 
 
 def maintain_movie_stats(spark: SparkSession, folder: str, pattern: str, table: str,
-                         checkpoint: str, files_per_batch: int | None = 1) -> None:
+                         checkpoint: str, files_per_batch: int | None = None) -> None:
     """Keep per-movie counts and means of valid ratings current as files arrive.
 
     The running counts and sums live in the checkpointed state store. Each batch

@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import collaborative
 from marquee.sources.sinks import read_batches
 from marquee.sources.tables import REQUESTS_SCHEMA
 from marquee.streaming.ratings import file_stream, run_available
@@ -27,9 +28,8 @@ def score_stream(spark: SparkSession, model: ALSModel, folder: str, pattern: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pairs = batch.select("request_id", "user_id", "movie_id").persist()
-        preds = (model.transform(pairs)
-                 .select("request_id", F.col("user_id").cast("bigint"),
-                         F.col("movie_id").cast("bigint"), "prediction"))
+        preds = collaborative.predict(model, pairs).select(
+            "request_id", "user_id", "movie_id", "prediction")
         preds.write.mode("overwrite").parquet(f"{scored}/batch_id={batch_id:012d}")
         tagged = (pairs.join(users, pairs["user_id"] == users["fu"], "left")
                   .join(items, pairs["movie_id"] == items["fm"], "left"))
