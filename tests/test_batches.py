@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee.functions.records import parse_records
 from marquee.operators import collaborative as cf
 from marquee.operators import ratings as ops
-from marquee.operators.ranking import global_rank
+from marquee.operators.ranking import global_rank, preview
 from marquee.plans import ratings as jobs
 from marquee.plans import streams
 
@@ -74,3 +74,9 @@ def test_streams_read_tables_stored_as_part_files(spark, scratch):
                  streams.stream_movie_rating_stats(spark, scratch).collect()}
         assert stats[1] == (3, 4.0) and stats[2] == (1, 4.0) and len(stats) == 8
         assert streams.stream_append_new_ratings(spark, scratch).count() == 2
+
+
+def test_preview_keeps_the_asked_order(spark):
+    df = spark.range(100).repartition(5)
+    assert [r.id for r in preview(df, 3, [F.col("id").desc()]).collect()] == [99, 98, 97]
+    assert preview(df).count() == 5
