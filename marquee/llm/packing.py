@@ -24,7 +24,7 @@ from marquee.sources.tables import job_dir
 SEQUENCE = 4096
 END_ID = 2                # closes every document
 BUCKETS, DIMENSIONS, BITS = 1024, 4, 15
-CACHED_WORDS = 600_000    # per Python worker; about 100 MB
+CACHED_WORDS = 1_200_000  # per Python worker; about 200 MB
 
 
 class WordEncoder:
