@@ -7,6 +7,7 @@ together. The sorted documents are cut into sequences of 4096 ids in that order.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
@@ -25,47 +26,48 @@ SEQUENCE = 4096
 END_ID = 2                # closes every document
 BUCKETS, DIMENSIONS, BITS = 1024, 4, 15
 CACHED_WORDS = 1_200_000  # per Python worker; about 200 MB
+CACHED_LENGTH = 64        # bytes; longer words are encoded anew each time
 
 
-class WordEncoder:
-    """Encodes whole texts by looking up their white-space-separated words.
-
-    The tokenizer never joins across white space and ignores case, so a text's ids are its
-    lower-case words' ids in a row. Unknown words are encoded together in one call.
-    """
+class WordIds(dict):
+    """Little-endian 16-bit ids of lower-case words, encoded when they are first looked up."""
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        ends = {}    # closing punctuation after a letter is a token run of its own
-        for w in words:
-            stem = w.rstrip(b".,;:!?")
-            ends[w] = len(stem) if stem and stem[-1:].isalpha() else len(w)
-        parts = list({p for w, n in ends.items() for p in (w[:n], w[n:]) if p}.difference(self.known))
-        found = self.tokenizer.encode([p.decode("utf-8", "replace") for p in parts], is_pretokenized=True,
-                                      add_special_tokens=False)
-        ids = np.array(found.ids, "<u2").tobytes()
-        starts = (2 * np.searchsorted(np.array(found.word_ids, "i8"), np.arange(len(parts) + 1))).tolist()
-        self.known.update(zip(parts, map(ids.__getitem__, map(slice, starts, starts[1:])), strict=False))
-        for w, n in ends.items():
-            if n < len(w):
-                self.known[w] = self.known[w[:n]] + self.known[w[n:]]
+        self.merges = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(b".,;:!?")
+        if word.isalpha():                              # plain letters need no normalising or splitting
+            ids = _packed([t.id for t in self.merges.tokenize(word.decode())])
+        elif stem != word and stem[-1:].isalpha():      # closing punctuation is a token run of its own
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = _packed(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        if len(word) <= CACHED_LENGTH:
+            self[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
-        """Little-endian 16-bit ids of ``text``, then the closing id."""
+        """Ids of ``text``, then the closing id.
+
+        The tokenizer never joins across white space and ignores case, so a text's ids are its
+        lower-case words' ids in a row.
+        """
         words = (text or "").encode("utf-8", "replace").lower().split()
-        while new := set(words).difference(self.known):    # again if learning emptied the cache
-            self._learn(new)
-        return b"".join([*map(self.known.__getitem__, words), END_ID.to_bytes(2, "little")])
+        return b"".join([*map(self.__getitem__, words), _packed([END_ID])])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}H", *ids)
 
 
 @cache
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+def _encoder(definition: str) -> WordIds:
+    return WordIds(definition)
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
