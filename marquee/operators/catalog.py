@@ -11,14 +11,15 @@ METADATA_COLUMNS = ("tmdb_id", "title", "overview", "vote_average", "vote_count"
                     "popularity", "keywords", "genres")
 
 
-def join_items(metadata: DataFrame, credits: DataFrame) -> DataFrame:
+def join_items(metadata: DataFrame, credits: DataFrame, *more: str) -> DataFrame:
     """Metadata inner-joined to credits on ``tmdb_id``: the items table.
 
     Metadata columns are kept as stored; the credits title, cast and crew come
-    along unparsed as ``credits_title``, ``cast`` and ``crew``.
+    along unparsed as ``credits_title``, ``cast`` and ``crew``. ``more`` names further
+    metadata columns to keep.
     """
     right = credits.select("tmdb_id", F.col("title").alias("credits_title"), "cast", "crew")
-    return metadata.select(*METADATA_COLUMNS).join(right, "tmdb_id", "inner")
+    return metadata.select(*METADATA_COLUMNS, *more).join(right, "tmdb_id", "inner")
 
 
 def unmatched_ids(metadata: DataFrame, credits: DataFrame) -> DataFrame:

@@ -16,6 +16,20 @@ def plot_vectors(items: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
     return text.tfidf(counts, text.vocabulary(counts, n_items))
 
 
+def plot_vectors_within(items: DataFrame, group: str, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
+    """As :func:`plot_vectors`, with document frequencies counted among items of equal ``group``.
+
+    Terms carry their group, so the same word in two groups is two terms.
+    """
+    counts = text.term_counts(items, "overview", stop_words).join(
+        items.select("tmdb_id", F.col(group).alias("g")), "tmdb_id")
+    sizes = items.groupBy(F.col(group).alias("g")).agg(F.count(F.lit(1)).alias("n"))
+    term = F.concat_ws("\x1f", "g", "term").alias("term")
+    vocab = (counts.groupBy("g", "term").agg(F.count(F.lit(1)).alias("df")).join(sizes, "g")
+             .select(term, text.smooth_idf(F.col("n"), F.col("df")).alias("idf")))
+    return text.tfidf(counts.select("tmdb_id", term, "tf"), vocab)
+
+
 def soup_counts(items: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
     """Raw term counts of each item's metadata soup."""
     return text.term_counts(credits.metadata_features(items), "soup", stop_words)
@@ -27,11 +41,17 @@ def metadata_vectors(items: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFra
 
 
 def neighbours_of(vectors: DataFrame, items: DataFrame, query_items: DataFrame,
-                  k: int = 10) -> DataFrame:
-    """``query_tmdb_id, rank, tmdb_id, title, score`` for each id of ``query_items``."""
+                  k: int = 10, within: str | None = None) -> DataFrame:
+    """``query_tmdb_id, rank, tmdb_id, title, score`` for each id of ``query_items``.
+
+    With ``within``, a column of ``items``, only items of equal value are neighbours.
+    """
+    key = [within] if within else []
+    if within:
+        query_items = items.join(query_items.select("tmdb_id"), "tmdb_id", "left_semi")
     near = similarity.nearest(vectors.withColumnRenamed("tmdb_id", "id"),
-                              query_items.select(F.col("tmdb_id").alias("id")),
-                              items.select(F.col("tmdb_id").alias("id")), k)
+                              query_items.select(F.col("tmdb_id").alias("id"), *key),
+                              items.select(F.col("tmdb_id").alias("id"), *key), k, within=within)
     titles = items.select(F.col("tmdb_id").alias("item"), "title")
     return near.join(titles, "item").select(
         F.col("query_item").alias("query_tmdb_id"), "rank",
@@ -39,14 +59,14 @@ def neighbours_of(vectors: DataFrame, items: DataFrame, query_items: DataFrame,
 
 
 def similar_for_titles(vectors: DataFrame, items: DataFrame, queries: DataFrame,
-                       k: int = 10) -> DataFrame:
+                       k: int = 10, within: str | None = None) -> DataFrame:
     """Neighbours of every item whose title equals a query title, one group per match.
 
     Neighbours are computed once per distinct matched item and joined back to the
     queries, so repeated titles cost nothing extra.
     """
     matched = catalog.resolve_titles(queries, items)
-    near = neighbours_of(vectors, items, matched.select("tmdb_id").distinct(), k)
+    near = neighbours_of(vectors, items, matched.select("tmdb_id").distinct(), k, within)
     return matched.select("query_id", F.col("tmdb_id").alias("query_tmdb_id")).join(
         near, "query_tmdb_id").select("query_id", "query_tmdb_id", "rank", "tmdb_id",
                                       "title", "score")

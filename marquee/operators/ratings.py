@@ -102,3 +102,10 @@ def profile_problems(profiles: DataFrame) -> DataFrame:
                .when(~occupation_ok, F.lit("occupation")))
     return profiles.select("user_id", "gender", "age", "occupation", "zip",
                            problem.alias("problem"))
+
+
+def rated_recently(ratings: DataFrame, days: int) -> DataFrame:
+    """Valid ratings of the last ``days`` times 24 hours before the latest valid one."""
+    valid = valid_ratings(ratings)
+    start = valid.agg((F.max("rated_at") - F.make_dt_interval(F.lit(days))).alias("start")).scalar()
+    return valid.where(F.col("rated_at") > start)

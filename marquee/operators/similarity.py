@@ -99,24 +99,30 @@ def _with_empty(postings: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, query_ids: DataFrame, item_ids: DataFrame, k: int = 10,
-            query_block: int = 1024, item_block: int = 4096) -> DataFrame:
+            query_block: int = 1024, item_block: int = 4096, within: str | None = None) -> DataFrame:
     """Top ``k`` items of ``item_ids`` for each id of ``query_ids`` by dot product.
 
     ``vectors`` holds ``id, term, weight``. A query never returns itself. Scores are
     ranked rounded to 6 decimals, descending, ties by ascending item id; items with
-    a zero score fill lists that have too few positive scores.
+    a zero score fill lists that have too few positive scores. With ``within``, a column of
+    both id tables, a query meets only items that have its value there.
     Returns ``query_item, rank, item, score``.
     """
     postings = vectors.select("id", "term", F.col("weight").alias("w"))
-    queries = query_ids.select("id").distinct()
-    items = item_ids.select("id").distinct()
+    key = [within] if within else []
+    queries = query_ids.select("id", *key).distinct()
+    items = item_ids.select("id", *key).distinct()
     n_ib = blocks.block_count(items, item_block, min_block=item_block)
     n_qb = blocks.block_count(queries, query_block, other=n_ib)
 
-    q_side = (_with_empty(postings.join(queries, "id", "left_semi"), queries)
+    def with_key(ids: DataFrame) -> DataFrame:
+        rows = _with_empty(postings.join(ids, "id", "left_semi"), ids)
+        return rows.join(ids, "id") if within else rows
+
+    q_side = (with_key(queries)
               .withColumn("qb", F.pmod(F.xxhash64("id"), n_qb))
               .withColumn("ib", F.explode(F.sequence(F.lit(0).cast("bigint"), n_ib - 1))))
-    i_side = (_with_empty(postings.join(items, "id", "left_semi"), items)
+    i_side = (with_key(items)
               .withColumn("ib", F.pmod(F.xxhash64("id"), n_ib))
               .withColumn("qb", F.explode(F.sequence(F.lit(0).cast("bigint"), n_qb - 1))))
 
@@ -128,12 +134,12 @@ def nearest(vectors: DataFrame, query_ids: DataFrame, item_ids: DataFrame, k: in
         right = right.rename(columns={"id_": "id", "term_": "term", "w_": "w"})
         return _block_scores(left, right, k)
 
-    left = q_side.select("qb", "ib", "id", "term", "w")
+    left = q_side.select("qb", "ib", "id", "term", "w", *key)
     right = i_side.select(F.col("qb").alias("qb_"), F.col("ib").alias("ib_"),
                           F.col("id").alias("id_"), F.col("term").alias("term_"),
-                          F.col("w").alias("w_"))
-    per_block = (left.groupBy("qb", "ib")
-                 .cogroup(right.groupBy("qb_", "ib_"))
+                          F.col("w").alias("w_"), *(F.col(c).alias(f"{c}_") for c in key))
+    per_block = (left.groupBy("qb", "ib", *key)
+                 .cogroup(right.groupBy("qb_", "ib_", *(f"{c}_" for c in key)))
                  .applyInPandas(kernel, NEIGHBOUR_SCHEMA))
     order = [F.round("score", 6).desc(), F.col("item").asc()]
     return top_k_per_group(per_block, ["query_item"], order, k).select(

@@ -6,7 +6,7 @@ vocabulary is never capped and no row of the catalog needs the whole vocabulary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import ENGLISH_STOP_WORDS, tokenize
@@ -31,6 +31,10 @@ def term_counts(docs: DataFrame, text: str, stop_words=ENGLISH_STOP_WORDS,
             .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
+def smooth_idf(n_docs: Column, df: Column) -> Column:
+    return F.ln((F.lit(1) + n_docs) / (F.lit(1) + df)) + F.lit(1.0)
+
+
 def vocabulary(counts: DataFrame, n_docs, id_col: str = "tmdb_id") -> DataFrame:
     """Document frequency and smoothed idf ``ln((1+N)/(1+df)) + 1`` of every term.
 
@@ -39,7 +43,7 @@ def vocabulary(counts: DataFrame, n_docs, id_col: str = "tmdb_id") -> DataFrame:
     """
     n = n_docs if not isinstance(n_docs, (int, float)) else F.lit(n_docs)
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return df.withColumn("idf", F.ln((F.lit(1) + n) / (F.lit(1) + F.col("df"))) + F.lit(1.0))
+    return df.withColumn("idf", smooth_idf(n, F.col("df")))
 
 
 def tfidf(counts: DataFrame, vocab: DataFrame, id_col: str = "tmdb_id") -> DataFrame:

@@ -111,6 +111,19 @@ def tune(spark: SparkSession, tuning: DataFrame, full: DataFrame,
     return stages, best
 
 
+def holdout_error_by_activity(spark: SparkSession, folder: str, ranks=cf.RANKS) -> DataFrame:
+    """Test error of the tuned model by how many ratings a user has: where the model is weak."""
+    tagged = evaluation.three_way(_valid(spark, folder)).persist()
+    table, models = cf.select_rank(spark, _part(tagged, "train"), _part(tagged, "validation"), ranks)
+    best = table.where("is_best").first()["rank"]
+    errors = evaluation.error_by_activity(tagged, cf.predict(models[best], _part(tagged, "test")))
+    result = sinks.write_table(
+        errors.select("min_ratings", F.lit(best).alias("rank"), "n_users", "n_scored", "n_dropped", "rmse"),
+        f"{job_dir(spark, 'error-by-activity', folder)}/errors")
+    tagged.unpersist()
+    return result
+
+
 def _new_users(new: DataFrame) -> DataFrame:
     return new.where(F.col("rating").isNotNull()).select("user_id").distinct()
 
@@ -127,13 +140,15 @@ def unrated_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_new_users(spark: SparkSession, ratings: DataFrame, new: DataFrame,
-                        movies: DataFrame, rank: int = 8, k: int = 25) -> tuple[DataFrame, object]:
+                        movies: DataFrame, rank: int = 8, k: int = 25,
+                        support_days: int | None = None) -> tuple[DataFrame, object]:
     """Refit on ratings plus new ratings; recommend to the users with new ratings.
 
-    Support is counted on the log before the new ratings are added.
+    Support is counted on the log before the new ratings are added, over its last
+    ``support_days`` days if given.
     """
     model = cf.fit(cf.training_rows(ratings, new), rank)
-    supported = cf.support(ratings, movies)
+    supported = cf.support(ops.rated_recently(ratings, support_days) if support_days else ratings, movies)
     recs = cf.recommend(model, _new_users(new), supported, _all_rated(ratings, new), k)
     return recs, model
 
@@ -146,6 +161,16 @@ def recommend_for_new_users(spark: SparkSession, folder: str, rank: int = 8) ->
     return sinks.write_table(recs, f"{job_dir(spark, 'recs-new', folder)}/recommendations")
 
 
+def recommend_with_support_window(spark: SparkSession, folder: str, rank: int = 8,
+                                  days: int = 365) -> DataFrame:
+    """As ``recommend_for_new_users``, among movies that enough people rated in the last ``days`` days."""
+    recs, _ = recommend_new_users(spark, read_table(spark, folder, "user_ratings"),
+                                  read_table(spark, folder, "new_ratings"),
+                                  read_table(spark, folder, "movies"), rank, support_days=days)
+    return sinks.write_table(recs.withColumnRenamed("n_ratings", "n_recent"),
+                             f"{job_dir(spark, 'recs-recent', folder)}/recommendations")
+
+
 def recommend_for_all_users(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
     """Top 25 for every user of the valid log, by a model fitted on that log."""
     ratings = read_table(spark, folder, "user_ratings")

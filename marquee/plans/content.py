@@ -15,10 +15,10 @@ from marquee.sources.sinks import write_table
 from marquee.sources.tables import job_dir, read_table
 
 
-def load_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The items table: metadata inner-joined to credits on ``tmdb_id``."""
+def load_items(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """The items table: metadata inner-joined to credits on ``tmdb_id``; ``more`` names further columns."""
     return catalog.join_items(read_table(spark, folder, "movie_metadata"),
-                              read_table(spark, folder, "movie_credits"))
+                              read_table(spark, folder, "movie_credits"), *more)
 
 
 def join_metadata_credits(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,6 +142,15 @@ def similar_by_plot(spark: SparkSession, folder: str) -> DataFrame:
     return content.similar_for_titles(vectors, items, read_table(spark, folder, "title_queries"))
 
 
+def similar_by_plot_in_language(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``similar_by_plot``, among items of the requested item's original language only."""
+    items = load_items(spark, folder, "original_language")
+    vectors = _vectors_table(spark, content.plot_vectors_within(items, "original_language"), folder,
+                             "plot-vectors-by-language")
+    return content.similar_for_titles(vectors, items, read_table(spark, folder, "title_queries"),
+                                      within="original_language")
+
+
 def similar_by_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """The ten items most similar by metadata-soup count cosine, for each requested title."""
     items = load_items(spark, folder)
