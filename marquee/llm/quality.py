@@ -14,23 +14,30 @@ from marquee.llm.rows import keep_where
 WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
-# Phrases of page furniture; a line holding one is not prose.
+# Phrases of page furniture; a line that consists of them in large part is not prose.
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use",
                "terms of service", "click here", "read more", "sign in", "log in", "subscribe",
                "enable javascript", "lorem ipsum", "skip to content", "share this", "back to top")
+PHRASE = (r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(BOILERPLATE).replace(" ", r"[\x20\x09-\x0D]+")
+          + r")(?![\p{L}\p{N}])")
 
 MIN_WORDS = 50            # shorter documents fail
 MAX_REPEAT = 0.5          # share of words inside repeated 3-word windows
+MAX_BOILERPLATE = 0.3     # share of a line's words inside boilerplate phrases
 MIN_TEXT_LEFT = 0.5       # share of a document's characters that must survive line cleaning
 
 
 def failed_line(line: Column) -> Column:
     """Whether one line fails the punctuation, navigation, boilerplate or stutter rule."""
-    words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
+    def count_words(text: Column) -> Column:
+        return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+
+    words = count_words(line)
+    phrases = F.array_join(F.regexp_extract_all(line, F.lit(PHRASE), F.lit(0)), " ")
     marks = F.regexp_count(line, F.lit(r"[#*$%&|<>{}~^=\\»›•]"))
     shouts = F.regexp_count(line, F.lit(r"[!?]{2}"))
     return ((marks * 5 > words) | (shouts * 5 > words)
-            | line.rlike("(?i)" + "|".join(BOILERPLATE))
+            | (line.rlike(PHRASE) & (count_words(phrases) > MAX_BOILERPLATE * words))
             | line.rlike(r"(?:^| )([^ ]+)(?: \1){3}(?: |$)"))
 
 

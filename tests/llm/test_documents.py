@@ -64,6 +64,18 @@ def test_quality_counts_match_a_plain_version(docs, rows):
     assert not any(r.kept for r in got if (r.text or "").startswith("| x"))
 
 
+def test_a_phrase_fails_only_the_lines_it_dominates(spark):
+    rng = random.Random(6)
+    inside = " The catalog in this room shows a design in oak, and news of it spread more widely."
+    named = " Members sign in at the desk before they read more of the old letters."
+    texts = [prose(rng, 60) + inside, prose(rng, 60) + named, "Sign in | Log in\n" + prose(rng, 60),
+             "\n".join(f"Click here to read more about {prose(rng, 3)}" for _ in range(20))]
+    got = quality.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    clean = {r.row.doc_id: (r.kept, r.clean_text) for r in got}
+    assert clean[0] == (True, texts[0]) and clean[1] == (True, texts[1])
+    assert clean[2] == (True, texts[2].split("\n")[1]) and clean[3] == (False, "")
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i: i + 3]) for i in range(max(1, len(words) - 2))] if words else []
