@@ -20,6 +20,10 @@ BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms
                "enable javascript", "lorem ipsum", "skip to content", "share this", "back to top")
 PHRASE = (r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(BOILERPLATE).replace(" ", r"[\x20\x09-\x0D]+")
           + r")(?![\p{L}\p{N}])")
+# At most five words, none of them as long as an unspaced sentence, and no closing punctuation.
+MENU_ITEM = (r"^[\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]{1,30}[\x20\x09-\x0D]+){0,4}[^\x20\x09-\x0D]{0,29}"
+             r"[^\x20\x09-\x0D.!?:;,…。！？：；，、\"'”’»][\x20\x09-\x0D]*$")
+MENU_LINES = 5            # neighbouring lines of that kind that make a menu
 
 MIN_WORDS = 50            # shorter documents fail
 MAX_REPEAT = 0.5          # share of words inside repeated 3-word windows
@@ -28,7 +32,7 @@ MIN_TEXT_LEFT = 0.5       # share of a document's characters that must survive l
 
 
 def failed_line(line: Column) -> Column:
-    """Whether one line fails the punctuation, navigation, boilerplate or stutter rule."""
+    """Whether a line by itself fails the punctuation, link bar, boilerplate or stutter rule."""
     def count_words(text: Column) -> Column:
         return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
 
@@ -41,6 +45,19 @@ def failed_line(line: Column) -> Column:
             | line.rlike(r"(?:^| )([^ ]+)(?: \1){3}(?: |$)"))
 
 
+def good_lines(lines: Column) -> Column:
+    """The lines that pass by themselves and are not part of a menu.
+
+    A menu is a run of short lines without closing punctuation. Headings and short lists between
+    sentences are shorter runs; a long list goes, but not the article around it.
+    """
+    flags = F.array_join(F.transform(lines, lambda x: F.when(x.rlike(MENU_ITEM), "m").otherwise("-")), "")
+    # The first lines of a run see enough others ahead; each later one follows a line just marked.
+    marked = F.regexp_replace(flags, rf"(?=m{{{MENU_LINES}}})m|(?!^)\Gm", "x")
+    passed = F.zip_with(lines, F.split(marked, ""), lambda x, f: F.when((f != "x") & ~failed_line(x), x))
+    return F.filter(passed, lambda x: x.isNotNull())
+
+
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``row`` (the input row as a struct) with the counts and verdicts of its whole text.
 
@@ -67,7 +84,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             OR coalesce(shiftright(x, bits) = shiftright(get(windows, i + 1), bits), false)),
             x -> x & (shiftleft(1L, bits) - 1)))"""))
     df = df.select(
-        "row", "lines", F.filter("lines", lambda x: ~failed_line(x)).alias("good"),
+        "row", "lines", good_lines(F.col("lines")).alias("good"),
         F.col("n").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.regexp_count("t", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),

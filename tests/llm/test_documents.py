@@ -76,6 +76,22 @@ def test_a_phrase_fails_only_the_lines_it_dominates(spark):
     assert clean[2] == (True, texts[2].split("\n")[1]) and clean[3] == (False, "")
 
 
+def test_menus_go_and_articles_with_headings_and_lists_stay(spark):
+    rng = random.Random(7)
+    menu = ["Home", "About us", "Our team", "Frequently asked questions", "Datenschutzbestimmungen", "联系我们"]
+    menu += [f"{a} {b}" for a in ("Garden", "Kitchen", "Office", "Winter") for b in ("chairs", "tables", "lamps",
+             "shelves", "rugs", "clocks", "mirrors", "vases")]
+    article = ["A short history", prose(rng, 30), "What you need", "- two eggs", "- some flour", prose(rng, 40)]
+    verse = [f"{prose(rng, 4)[:-1]}," for _ in range(20)]
+    texts = ["\n".join(x) for x in (menu, article, verse, [*menu[:9], *article], ["\n".join(menu), prose(rng, 300)])]
+    got = quality.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    clean = {r.row.doc_id: (r.n_words >= 50, r.kept, r.clean_text) for r in got}
+    assert clean[0] == (True, False, "")
+    assert clean[1] == (True, True, texts[1]) and clean[2] == (True, True, texts[2])
+    assert clean[3][1] and clean[3][2] == "\n".join(article[1:])     # the heading touches the menu
+    assert clean[4] == (True, True, texts[4].split("\n")[-1])
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i: i + 3]) for i in range(max(1, len(words) - 2))] if words else []
