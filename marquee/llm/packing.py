@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marquee.sources.sinks import write_table
@@ -112,6 +113,18 @@ def curve_keys(encoded: list[bytes]) -> np.ndarray:
     return hilbert_keys(np.clip((points + 4) / 8 * side, 0, side - 1), BITS)
 
 
+def token_count(spark: SparkSession, tokenizer_file: str, text: str = "text") -> Column:
+    """How many ids a text fills in training sequences, its closing id included."""
+    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(definition.value)
+        return pa.array([len(encoder.encode(t.as_py())) // 2 for t in texts], pa.int64())
+
+    return count(F.col(f"`{text}`"))
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``n`` (ids), ``key`` (place on the curve) and ``ids`` (compressed) per row."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))

@@ -44,9 +44,13 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
                         "component_id")
 
 
+def _tokenizer_file() -> str:
+    return f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+
+
 def pack(docs: DataFrame, source: str) -> DataFrame:
     """The documents' places in training sequences, packed along the curve."""
-    pieces = packing.pack(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", source)
+    pieces = packing.pack(docs, _tokenizer_file(), source)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
@@ -89,10 +93,10 @@ MIX = mixing.Mix({("crawl",): 0.4, ("sites",): 0.6, **{
 
 
 def mix(docs: DataFrame, source: str) -> DataFrame:
-    """Documents used by the training mix; words stand for tokens."""
+    """Documents used by the training mix, measured in the tokens that packing gives them."""
     domain = F.when(F.col("source") == "src0", "crawl").otherwise("sites")
-    words = F.regexp_count(F.col("text"), F.lit(r"[^\x20\x09-\x0D]+"))
-    return mixing.mix_documents(docs, domain, words, MIX, source)
+    tokens = packing.token_count(docs.sparkSession, _tokenizer_file())
+    return mixing.mix_documents(docs, domain, tokens, MIX, source)
 
 
 def training_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm import licenses, mixing, near_duplicates, packing, quality, text_fingerprints, toxicity
+from marquee.llm import licenses, mixing, near_duplicates, packing, quality, queries, text_fingerprints, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, score double, row string, part string"
 TOKENIZER = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
@@ -205,6 +205,24 @@ def test_mixing_takes_whole_epochs_and_a_prefix(docs, scratch):
     assert got.select("row.*").columns == docs.columns and {e for _, e in rows} == {0, 1}
 
 
+def test_the_training_mix_counts_tokens(spark, scratch):
+    """Two sources of equal weight get equal tokens, though one writes without spaces."""
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    rng = random.Random(9)
+    texts = [("src1", "".join(rng.choices("春夏秋冬山水花鳥風月", k=200))) for _ in range(100)]
+    texts += [("src2", prose(rng, 100)) for _ in range(400)]
+    size = {i: len(tokenizer.encode(t, add_special_tokens=False).ids) + 1 for i, (_, t) in enumerate(texts)}
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (s, t) in enumerate(texts)],
+                                 "doc_id bigint, text string, lang string, source string")
+    used = Counter()
+    for r in queries.mix(docs, scratch).select("row.doc_id", "row.source").collect():
+        used[r.source] += size[r.doc_id]
+    total = sum(size.values())
+    due = min(total / 2, 2 * sum(size[i] for i in range(100)))      # a text is used twice at most
+    assert used["src1"] == pytest.approx(due, rel=0.03)
+    assert used["src2"] == pytest.approx(total - due, rel=0.03)
+
+
 def test_toxicity_is_learned_from_examples(spark, scratch):
     rng = random.Random(8)
     made = [(i, prose(rng, 60) + (" you grumblefax " + "moron " if i % 4 == 0 else "")) for i in range(400)]
