@@ -55,9 +55,14 @@ ORDINARY = ("You need a driving licence to rent a car.", "The council withdrew t
             "Read the license terms before you install the program.",
             "Her fishing license expired last year.", "The software license costs ten dollars a month.",
             "The museum is open to the public and free of charge.")
-# Every notice above holds one of these; other paragraphs are out of scope.
+# Lines that speak of licences are reported even if they grant none.
 TERMS = (r"(?i)licen[sc]e|permission is hereby|redistribution and use|free software foundation|"
          r"public domain|waived all copyright|all rights reserved|copyright|\bCC0\b")
+# Texts without any of these cannot repeat MIN_MATCH of a notice: too few of its word triples are left.
+CUES = (r"(?i)licen[sc]e|copyright|all rights reserved|public domain|\bCC0\b|\bCC\b|hereby|software|documentation|"
+        r"\bthe\W+MIT\b|\bBSD\b|compliance|redistribut|binary|modification|permitted|dedicated|"
+        r"waived|extent|source code|mozilla|\bGNU\b|commons")
+SPAN_WORDS = 40           # more than the longest notice has; a notice may run on so far after its first line
 
 
 @dataclass
@@ -92,7 +97,7 @@ def fit(docs: DataFrame, seed: int = 3, rows: int = SAMPLE_ROWS) -> LicenseModel
     0.9, so that a few odd paragraphs in a small sample cannot rule out every notice.
     """
     plain = [r["p"] for r in docs.select(F.split("text", "\n")[0].alias("p"))
-             .where(F.length("p").between(1, 2000) & ~F.col("p").rlike(TERMS))
+             .where(F.length("p").between(1, 2000) & ~F.col("p").rlike(CUES))
              .orderBy(F.xxhash64("p", F.lit(seed)), "p").limit(rows).collect()]
     rng = random.Random(seed)
     families = (UNKNOWN, *NOTICES)
@@ -119,16 +124,51 @@ def fit(docs: DataFrame, seed: int = 3, rows: int = SAMPLE_ROWS) -> LicenseModel
     return LicenseModel(families, classes, min(0.9, max(0.5, cutoff or 0.0)))
 
 
+def _shares(text: Column) -> Column:
+    """The share of each notice's word triples that ``text`` repeats."""
+    notices = F.array(*(F.array_distinct(_runs(_words(F.lit(t)), 3)) for texts in NOTICES.values() for t in texts))
+    # One element, so that the triples are made once and not for every notice.
+    return F.transform(F.array(_runs(_words(text), 3)), lambda own: F.transform(
+        notices, lambda n: F.size(F.array_intersect(n, own)) / F.size(n)))[0]
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` (from 0) and ``text`` of all that may be a notice or speaks of licences.
+
+    A notice that runs over several lines is one passage. It starts at the line without which
+    less of the notice is left, and which no line before it adds to.
+    """
+    df = (docs.where(F.col("text").rlike(CUES))
+          .withColumn("lines", F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(
+              i.alias("line"), x.alias("text"))), lambda x: x["text"].rlike(r"[\p{L}\p{N}]"))))
+    spans = F.transform("lines", lambda _, i: F.regexp_extract(
+        F.array_join(F.slice(F.col("lines.text"), i + 1, SPAN_WORDS + 1), "\n"),
+        rf"^[^\n]*(?:\s+\S+){{0,{SPAN_WORDS}}}", 0))
+    df = df.select("doc_id", "lines", F.transform(spans, lambda x: F.struct(
+        x.alias("text"), F.when(x.rlike(CUES), _shares(x)).alias("shares"))).alias("spans"))
+    none = F.array_repeat(F.lit(0.0), sum(map(len, NOTICES.values())))
+    around = F.transform("spans", lambda x, i: F.struct(
+        x["text"].alias("span"), *(F.coalesce(F.get("spans", i + d)["shares"], none).alias(n)
+                                   for n, d in (("before", -1), ("here", 0), ("after", 1)))))
+    df = df.select("doc_id", F.explode(F.arrays_zip("lines", around.alias("around"))).alias("x")).select(
+        "doc_id", "x.lines.*", "x.around.*")
+    starts = F.exists(F.arrays_zip("before", "here", "after"), lambda s: (s["here"] >= MIN_MATCH)
+                      & (s["here"] > s["after"]) & (s["here"] >= s["before"]))
+    alone = F.col("text").rlike(CUES) & (F.array_max(_shares(F.col("text"))) >= MIN_MATCH)
+    return (df.withColumn("text", F.when(alone, F.col("text")).when(starts, F.col("span"))
+                          .when(F.col("text").rlike(TERMS), F.col("text")))
+            .where("text is not null").select("doc_id", "line", "text"))
+
+
 def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row per paragraph (line) that speaks of licences, copyright or permissions.
+    """One row per line that speaks of licences, copyright or permissions, or repeats a notice.
 
     Columns: ``doc_id``, ``line`` (from 1), ``paragraph``, ``family`` (``unknown`` unless
     confirmed), ``probability`` of the best family and ``match``, the share of the closest notice
-    of that family that the paragraph repeats. Null and empty texts give no rows.
+    of that family that the paragraph repeats. A notice that runs over several lines is reported
+    where it begins, with the words that follow. Null and empty texts give no rows.
     """
-    lines = (docs.where(F.col("text").rlike(TERMS))
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .where(F.col("text").rlike(TERMS)))
+    lines = _passages(docs)
     scored = model.classes.transform(_vectors(lines)).withColumn(
         "p", F.slice(vector_to_array("probability"), 2, len(model.families))).withColumn(
         "probability", F.array_max("p"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -250,6 +251,33 @@ def test_license_notices_are_confirmed(spark, docs):
     assert got == {(1, 2): "MIT", (2, 1): "unknown", (5, 1): "CC-BY-NC", (6, 1): "Apache-2.0"}
 
 
+def test_wrapped_and_unannounced_notices_are_found(spark, docs):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+           "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+           "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+           "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+           "following conditions:")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+           "that the following conditions are met:")
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+           "option) any later version.")
+    texts = [f"The tool\n\n{textwrap.fill(t, 70)}\n\nMore words follow." for t in (mit, bsd, gpl)]
+    made = spark.createDataFrame([*enumerate(texts), (3, "Available under CC BY 4.0."), (4, "Binary software.")],
+                                 "doc_id bigint, text string")
+    got = licenses.scan(made, licenses.fit(docs)).where("family != 'unknown'").collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in got) == [
+        (0, 3, "MIT"), (1, 3, "BSD"), (2, 3, "GPL"), (3, 1, "CC-BY")]
+
+
+def test_texts_without_a_cue_cannot_match_a_notice():
+    for notice in (n for family in licenses.NOTICES.values() for n in family):
+        words = re.findall(r"[^\W_](?:[\w.-]*[^\W_])?", notice.lower())
+        triples = {" ".join(words[i: i + 3]) for i in range(len(words) - 2)}
+        left = [t for t in triples if not re.search(licenses.CUES, t)]
+        assert len(left) < licenses.MIN_MATCH * len(triples), notice
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     assert quality.keep_good(none).count() == near_duplicates.keep_one(none, scratch).count() == 0
