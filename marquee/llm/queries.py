@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import archives, html_text, licenses, mixing, near_duplicates, packing, quality, toxicity
+from marquee.llm import archives, html_text, licenses, mixing, near_duplicates, packing, quality, text_quality, toxicity
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import job_dir, read_table
 
@@ -109,3 +109,15 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every stored page."""
     found = html_text.extract(read_table(spark, sf_dir, "pages"), html_text.train())
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the labels of the held-out fifth."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    measured = write_table(
+        read_table(spark, sf_dir, "documents").select("doc_id", text_quality.statistics().alias("v")),
+        f"{job_dir(spark, 'text-quality', sf_dir)}/statistics")
+    labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return text_quality.score(measured, text_quality.fit(measured, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= text_quality.ACCEPT_AT).cast("int").alias("predicted"))
