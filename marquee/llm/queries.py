@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import archives, html_text, licenses, mixing, near_duplicates, packing, quality, text_quality, toxicity
+from marquee.llm import (alignment, archives, html_text, licenses, mixing, near_duplicates, packing, quality,
+                         text_quality, toxicity)
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import job_dir, read_table
 
@@ -121,3 +122,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return text_quality.score(measured, text_quality.fit(measured, labels)).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= text_quality.ACCEPT_AT).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_corpus(read_table(spark, sf_dir, "documents"), f"{folder}/byte_bpe_50k.json",
+                                  f"{folder}/piece_bpe_32k.model", sf_dir).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
