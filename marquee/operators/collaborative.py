@@ -24,17 +24,18 @@ from marquee.sources.tables import shared_dir
 
 RANKS = (4, 8, 12)
 MIN_SUPPORT = 25
+# Blocks of users and of movies in a fit, so also how many tasks it keeps busy. Large clusters want
+# about one for each core. The count changes the fitted factors slightly, so it never follows the
+# cluster by itself: every job takes it as an argument.
+BLOCKS = 10
 
 
 def als(rank: int = 8, max_iter: int = 10, reg: float = 0.1, seed: int = 5,
-        blocks_per_side: int = 10) -> ALS:
+        blocks_per_side: int = BLOCKS) -> ALS:
     """The estimator.
 
-    The block count changes the fitted factors, so it is fixed for a given cluster:
-    at least 10 (Spark's default), and one per core on larger clusters so that
-    every core takes part in each half-iteration. Factors are checkpointed to the
-    session's checkpoint folder every 5 iterations, so a lost executor costs at
-    most 5 iterations of recomputation.
+    Factors are checkpointed to the session's checkpoint folder every 5 iterations, so a
+    lost executor costs at most 5 iterations of recomputation.
     """
     return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=False,
                checkpointInterval=5,
@@ -111,8 +112,7 @@ def fit(ratings: DataFrame, rank: int = 8, **kwargs):
 
     Ids that fit 32 bits go to ALS as they are. Otherwise both id columns are
     mapped to dense indexes first and an :class:`IndexedModel` is returned. ``kwargs`` go to
-    :func:`als`; its ``blocks_per_side`` changes the fitted factors slightly, so it has a fixed
-    default and never follows the size of the cluster.
+    :func:`als`.
     """
     rows = ratings.select("user_id", "movie_id", "rating")
     if ids_fit_32_bits(rows):
@@ -191,7 +191,8 @@ def holdout(model: ALSModel, scored_part: DataFrame) -> DataFrame:
 
 
 def select_rank(spark: SparkSession, train: DataFrame, validation: DataFrame,
-                ranks=RANKS, parallelism: int = 3) -> tuple[DataFrame, dict[int, object]]:
+                ranks=RANKS, parallelism: int = 3,
+                blocks_per_side: int = BLOCKS) -> tuple[DataFrame, dict[int, object]]:
     """Validation error per rank and the fitted models; ``is_best`` marks the lowest rmse.
 
     The earlier rank in ``ranks`` wins an exact tie. Each fit is distributed; up to
@@ -201,7 +202,7 @@ def select_rank(spark: SparkSession, train: DataFrame, validation: DataFrame,
     on the order in which they finish.
     """
     def run(r: int):
-        model = fit(train, r)
+        model = fit(train, r, blocks_per_side=blocks_per_side)
         res = holdout(model, validation).first()
         return model, (r, float(res["rmse"]), int(res["n_scored"]), int(res["n_dropped"]))
 

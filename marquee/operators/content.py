@@ -90,3 +90,62 @@ def approx_similar_for_titles(vectors: DataFrame, items: DataFrame, queries: Dat
 def all_item_neighbours(vectors: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """Neighbours of every item of the catalog."""
     return neighbours_of(vectors, items, items.select("tmdb_id"), k)
+
+
+def item_of_movie(links: DataFrame, items: DataFrame) -> DataFrame:
+    """``movie_id, tmdb_id`` for every movie linked to an item (the least id if to several)."""
+    return (links.join(items.select("tmdb_id"), "tmdb_id", "left_semi")
+            .groupBy("movie_id").agg(F.min("tmdb_id").alias("tmdb_id")))
+
+
+def predict_from_history(requests: DataFrame, ratings: DataFrame, movie_items: DataFrame,
+                         vectors: DataFrame) -> DataFrame:
+    """Rating of each requested pair as the mean of the user's own ratings, weighted by similarity.
+
+    ``requests`` holds ``request_id, user_id, movie_id``, ``ratings`` one rating per user and movie,
+    ``vectors`` unit-length item vectors. Only terms that a requested movie shares with a movie
+    of the same user's history meet, so no other pair of movies is ever formed. The requested
+    movie's own ratings are not used. Requests without a similar rated movie give no row.
+    Returns ``request_id, user_id, movie_id, prediction, n_used``.
+    """
+    terms = movie_items.join(vectors, "tmdb_id").select("movie_id", "term", "weight")
+    asked = requests.select("user_id", "movie_id").distinct()
+    wanted = asked.join(terms, "movie_id").select("user_id", "movie_id", "term", "weight")
+    history = (ratings.select("user_id", F.col("movie_id").alias("rated_id"), "rating")
+               .join(asked.select("user_id"), "user_id", "left_semi")
+               .join(terms.select(F.col("movie_id").alias("rated_id"), "term", F.col("weight").alias("w")), "rated_id"))
+    similar = (wanted.join(history, ["user_id", "term"]).where(F.col("movie_id") != F.col("rated_id"))
+               .groupBy("user_id", "movie_id", "rated_id", "rating")
+               .agg(F.sum(F.col("weight") * F.col("w")).alias("similarity")))
+    scores = similar.groupBy("user_id", "movie_id").agg(
+        (F.sum(F.col("similarity") * F.col("rating")) / F.sum("similarity")).alias("prediction"),
+        F.count("*").alias("n_used"))
+    return requests.select("request_id", "user_id", "movie_id").join(scores, ["user_id", "movie_id"]).select(
+        "request_id", "user_id", "movie_id", "prediction", "n_used")
+
+
+def unrated_like(requests: DataFrame, candidates: DataFrame, rated: DataFrame, movie_items: DataFrame,
+                 vectors: DataFrame, k: int = 10) -> DataFrame:
+    """For each requested pair, the ``k`` candidate movies most like the movie that the user has not rated.
+
+    ``candidates`` holds ``movie_id``; those without an item, and those linked to the requested
+    movie's own item, are left out. Similarities are ranked rounded to 6 decimals, ties by ascending
+    id; zeros fill short lists. Returns ``request_id, user_id, movie_id, similarity``; a pair
+    requested twice is searched once.
+    """
+    key = ["user_id", "movie_id"]
+    asked = (requests.groupBy(*key).agg(F.min("request_id").alias("id")).join(movie_items, "movie_id")
+             .withColumnRenamed("movie_id", "asked_id"))
+    options = movie_items.join(candidates.select("movie_id").distinct(), "movie_id")
+    barred = (rated.select("user_id", F.col("movie_id").alias("item")).join(asked, "user_id").select("id", "item")
+              .unionByName(options.select("tmdb_id", F.col("movie_id").alias("item")).join(asked, "tmdb_id")
+                           .select("id", "item"))
+              .join(options.select(F.col("movie_id").alias("item")), "item", "left_semi"))
+    near = similarity.nearest(options.join(vectors, "tmdb_id").select(F.col("movie_id").alias("id"), "term", "weight"),
+                              asked.select("id"), options.select(F.col("movie_id").alias("id")), k,
+                              query_vectors=asked.join(vectors, "tmdb_id").select("id", "term", "weight"), barred=barred)
+    found = near.join(asked, F.col("query_item") == F.col("id")).select(
+        "user_id", "asked_id", F.col("item").alias("found_id"), F.col("score").alias("similarity"))
+    return (requests.select("request_id", "user_id", F.col("movie_id").alias("asked_id"))
+            .join(found, ["user_id", "asked_id"])
+            .select("request_id", "user_id", F.col("found_id").alias("movie_id"), "similarity"))

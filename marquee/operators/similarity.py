@@ -40,11 +40,12 @@ NEIGHBOUR_SCHEMA = "query_item bigint, item bigint, score double"
 PAIR_CHUNK = 4_000_000
 
 
-def _block_scores(q: pd.DataFrame, i: pd.DataFrame, k: int) -> pd.DataFrame:
+def _block_scores(q: pd.DataFrame, i: pd.DataFrame, k: int, skip_own: bool = True) -> pd.DataFrame:
     """Top ``k`` items of each query in one (query block, item block) pair.
 
     ``q`` and ``i`` hold ``id, term, w`` postings; an item without terms has one row
-    with a NULL term, so it still competes with a zero score.
+    with a NULL term, so it still competes with a zero score. ``q`` may have a column
+    ``barred`` with lists of items that the query must not get.
     """
     q_ids, q_pos = np.unique(q["id"].to_numpy(np.int64), return_inverse=True)
     i_ids, i_pos = np.unique(i["id"].to_numpy(np.int64), return_inverse=True)
@@ -79,9 +80,15 @@ def _block_scores(q: pd.DataFrame, i: pd.DataFrame, k: int) -> pd.DataFrame:
     scores = scores.reshape(nq, ni)
 
     rounded = np.round(scores, 6)
-    at = np.searchsorted(i_ids, q_ids)
-    own = (at < ni) & (i_ids[np.minimum(at, ni - 1)] == q_ids)
-    rounded[np.nonzero(own)[0], at[own]] = -np.inf
+    barred = [(np.arange(nq), q_ids)] if skip_own else []
+    if "barred" in q:
+        lists = q["barred"].notna().to_numpy()
+        sizes = q.loc[lists, "barred"].map(len).to_numpy(np.int64)
+        barred.append((np.repeat(q_pos[lists], sizes), np.concatenate([np.zeros(0, np.int64), *q.loc[lists, "barred"]])))
+    for row, item in barred:
+        at = np.searchsorted(i_ids, item)
+        found = (at < ni) & (i_ids[np.minimum(at, ni - 1)] == item)
+        rounded[row[found], at[found]] = -np.inf
     best = best_columns(rounded, k)
     kk = best.shape[1]
     rows = np.repeat(np.arange(nq), kk)
@@ -99,42 +106,54 @@ def _with_empty(postings: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, query_ids: DataFrame, item_ids: DataFrame, k: int = 10,
-            query_block: int = 1024, item_block: int = 4096, within: str | None = None) -> DataFrame:
+            query_block: int = 1024, item_block: int = 4096, within: str | None = None,
+            query_vectors: DataFrame | None = None, barred: DataFrame | None = None) -> DataFrame:
     """Top ``k`` items of ``item_ids`` for each id of ``query_ids`` by dot product.
 
     ``vectors`` holds ``id, term, weight``. A query never returns itself. Scores are
     ranked rounded to 6 decimals, descending, ties by ascending item id; items with
     a zero score fill lists that have too few positive scores. With ``within``, a column of
-    both id tables, a query meets only items that have its value there.
+    both id tables, a query meets only items that have its value there. With
+    ``query_vectors`` the queries have vectors and ids of their own. ``barred`` lists items that a
+    query must not get, as ``id, item``.
     Returns ``query_item, rank, item, score``.
     """
     postings = vectors.select("id", "term", F.col("weight").alias("w"))
+    asked = postings if query_vectors is None else query_vectors.select("id", "term", F.col("weight").alias("w"))
     key = [within] if within else []
     queries = query_ids.select("id", *key).distinct()
     items = item_ids.select("id", *key).distinct()
     n_ib = blocks.block_count(items, item_block, min_block=item_block)
     n_qb = blocks.block_count(queries, query_block, other=n_ib)
 
-    def with_key(ids: DataFrame) -> DataFrame:
+    def with_key(ids: DataFrame, postings: DataFrame) -> DataFrame:
         rows = _with_empty(postings.join(ids, "id", "left_semi"), ids)
         return rows.join(ids, "id") if within else rows
 
-    q_side = (with_key(queries)
+    q_side = (with_key(queries, asked)
               .withColumn("qb", F.pmod(F.xxhash64("id"), n_qb))
               .withColumn("ib", F.explode(F.sequence(F.lit(0).cast("bigint"), n_ib - 1))))
-    i_side = (with_key(items)
+    i_side = (with_key(items, postings)
               .withColumn("ib", F.pmod(F.xxhash64("id"), n_ib))
               .withColumn("qb", F.explode(F.sequence(F.lit(0).cast("bigint"), n_qb - 1))))
 
+    skip_own = query_vectors is None
+
     def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_item": pd.Series([], dtype="int64"),
                                  "item": pd.Series([], dtype="int64"),
                                  "score": pd.Series([], dtype="float64")})
         right = right.rename(columns={"id_": "id", "term_": "term", "w_": "w"})
-        return _block_scores(left, right, k)
+        return _block_scores(left, right, k, skip_own)
 
     left = q_side.select("qb", "ib", "id", "term", "w", *key)
+    if barred is not None:
+        # Each list holds the items of one block at most, and travels to that block alone.
+        pairs = barred.select("id", "item").distinct().join(queries, "id")
+        lists = (blocks.assign_pair(pairs, "id", "item", n_qb, n_ib, "qb", "ib").groupBy("qb", "ib", "id", *key)
+                 .agg(F.collect_list("item").alias("barred")))
+        left = left.unionByName(lists, allowMissingColumns=True)
     right = i_side.select(F.col("qb").alias("qb_"), F.col("ib").alias("ib_"),
                           F.col("id").alias("id_"), F.col("term").alias("term_"),
                           F.col("w").alias("w_"), *(F.col(c).alias(f"{c}_") for c in key))

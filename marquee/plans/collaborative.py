@@ -7,9 +7,10 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import catalog, content, evaluation
 from marquee.operators import collaborative as cf
-from marquee.operators import evaluation
 from marquee.operators import ratings as ops
+from marquee.operators.ranking import top_k_per_group
 from marquee.sources import files, sinks
 from marquee.sources.tables import job_dir, read_table
 
@@ -36,22 +37,25 @@ def _write_factors(model, out: str) -> DataFrame:
     return factors.sparkSession.read.parquet(out).select("kind", "id", "features")
 
 
-def train_als_model(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
+def train_als_model(spark: SparkSession, folder: str, rank: int = 8,
+                    blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Fit on all valid ratings; user and movie factors are written and returned."""
-    model = cf.fit(_valid(spark, folder), rank)
+    model = cf.fit(_valid(spark, folder), rank, blocks_per_side=blocks_per_side)
     return _write_factors(model, f"{job_dir(spark, 'factors', folder)}/factors")
 
 
-def retrain_with_new_ratings(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
+def retrain_with_new_ratings(spark: SparkSession, folder: str, rank: int = 8,
+                             blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Refit from scratch on valid ratings plus every non-NULL new rating."""
-    model = cf.fit(_with_new(spark, folder), rank)
+    model = cf.fit(_with_new(spark, folder), rank, blocks_per_side=blocks_per_side)
     return _write_factors(model, f"{job_dir(spark, 'factors-with-new', folder)}/factors")
 
 
-def holdout_predictions(spark: SparkSession, folder: str, rank: int = 4) -> DataFrame:
+def holdout_predictions(spark: SparkSession, folder: str, rank: int = 4,
+                        blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Validation rows of the 6:2:2 split scored by a model fitted on its training part."""
     tagged = evaluation.three_way(_valid(spark, folder)).persist()
-    model = cf.fit(_part(tagged, "train"), rank)
+    model = cf.fit(_part(tagged, "train"), rank, blocks_per_side=blocks_per_side)
     validation = _part(tagged, "validation")
     scored = cf.predict(model, validation).select("user_id", "movie_id", "rating", "prediction")
     out = job_dir(spark, "holdout", folder)
@@ -62,31 +66,35 @@ def holdout_predictions(spark: SparkSession, folder: str, rank: int = 4) -> Data
     return result
 
 
-def rank_selection(spark: SparkSession, folder: str) -> DataFrame:
+def rank_selection(spark: SparkSession, folder: str, blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Validation error of ranks 4, 8 and 12 on the 6:2:2 split; the best one is marked."""
     tagged = evaluation.three_way(_valid(spark, folder)).persist()
-    table, _ = cf.select_rank(spark, _part(tagged, "train"), _part(tagged, "validation"))
+    table, _ = cf.select_rank(spark, _part(tagged, "train"), _part(tagged, "validation"),
+                              blocks_per_side=blocks_per_side)
     tagged.unpersist()
     return table
 
 
-def evaluate_holdout(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
+def evaluate_holdout(spark: SparkSession, folder: str, rank: int = 8,
+                     blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Test error of ``rank`` fitted on the 80% part of the 8:2 split."""
     tagged = evaluation.two_way(_valid(spark, folder))
-    model = cf.fit(_part(tagged, "train"), rank)
+    model = cf.fit(_part(tagged, "train"), rank, blocks_per_side=blocks_per_side)
     res = cf.holdout(model, _part(tagged, "test")).first()
     return spark.createDataFrame([(rank, float(res["rmse"]), int(res["n_scored"]),
                                    int(res["n_dropped"]))],
                                  "rank int, rmse double, n_scored bigint, n_dropped bigint")
 
 
-def tune_and_evaluate(spark: SparkSession, folder: str, ranks=cf.RANKS) -> DataFrame:
+def tune_and_evaluate(spark: SparkSession, folder: str, ranks=cf.RANKS,
+                      blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Validation error per rank, test error of the best, then its error on the 8:2 split."""
-    return tune(spark, _valid(spark, folder), _valid(spark, folder), ranks)[0]
+    return tune(spark, _valid(spark, folder), _valid(spark, folder), ranks, blocks_per_side)[0]
 
 
 def tune(spark: SparkSession, tuning: DataFrame, full: DataFrame,
-         ranks=cf.RANKS) -> tuple[DataFrame, int]:
+         ranks=cf.RANKS,
+         blocks_per_side: int = cf.BLOCKS) -> tuple[DataFrame, int]:
     """The stage table (``stage, rank, rmse, n_scored, n_dropped``) and the best rank.
 
     The rank is chosen on the 6:2:2 split of ``tuning``; the best model is tested on
@@ -94,7 +102,8 @@ def tune(spark: SparkSession, tuning: DataFrame, full: DataFrame,
     the rest.
     """
     tagged = evaluation.three_way(tuning).persist()
-    table, models = cf.select_rank(spark, _part(tagged, "train"), _part(tagged, "validation"), ranks)
+    table, models = cf.select_rank(spark, _part(tagged, "train"), _part(tagged, "validation"), ranks,
+                                   blocks_per_side=blocks_per_side)
     chosen = table.collect()
     rows = [("validation", r["rank"], r["rmse"], r["n_scored"], r["n_dropped"]) for r in chosen]
     best = next(r["rank"] for r in chosen if r["is_best"])
@@ -102,7 +111,7 @@ def tune(spark: SparkSession, tuning: DataFrame, full: DataFrame,
     rows.append(("test", best, test["rmse"], test["n_scored"], test["n_dropped"]))
     tagged.unpersist()
     split = evaluation.two_way(full)
-    full_model = cf.fit(_part(split, "train"), best)
+    full_model = cf.fit(_part(split, "train"), best, blocks_per_side=blocks_per_side)
     res = cf.holdout(full_model, _part(split, "test")).first()
     rows.append(("full_test", best, res["rmse"], res["n_scored"], res["n_dropped"]))
     stages = spark.createDataFrame(
@@ -111,10 +120,12 @@ def tune(spark: SparkSession, tuning: DataFrame, full: DataFrame,
     return stages, best
 
 
-def holdout_error_by_activity(spark: SparkSession, folder: str, ranks=cf.RANKS) -> DataFrame:
+def holdout_error_by_activity(spark: SparkSession, folder: str, ranks=cf.RANKS,
+                              blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Test error of the tuned model by how many ratings a user has: where the model is weak."""
     tagged = evaluation.three_way(_valid(spark, folder)).persist()
-    table, models = cf.select_rank(spark, _part(tagged, "train"), _part(tagged, "validation"), ranks)
+    table, models = cf.select_rank(spark, _part(tagged, "train"), _part(tagged, "validation"), ranks,
+                                   blocks_per_side=blocks_per_side)
     best = table.where("is_best").first()["rank"]
     errors = evaluation.error_by_activity(tagged, cf.predict(models[best], _part(tagged, "test")))
     result = sinks.write_table(
@@ -141,57 +152,116 @@ def unrated_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_new_users(spark: SparkSession, ratings: DataFrame, new: DataFrame,
                         movies: DataFrame, rank: int = 8, k: int = 25,
-                        support_days: int | None = None) -> tuple[DataFrame, object]:
+                        support_days: int | None = None,
+                        blocks_per_side: int = cf.BLOCKS) -> tuple[DataFrame, object]:
     """Refit on ratings plus new ratings; recommend to the users with new ratings.
 
     Support is counted on the log before the new ratings are added, over its last
     ``support_days`` days if given.
     """
-    model = cf.fit(cf.training_rows(ratings, new), rank)
+    model = cf.fit(cf.training_rows(ratings, new), rank, blocks_per_side=blocks_per_side)
     supported = cf.support(ops.rated_recently(ratings, support_days) if support_days else ratings, movies)
     recs = cf.recommend(model, _new_users(new), supported, _all_rated(ratings, new), k)
     return recs, model
 
 
-def recommend_for_new_users(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
+def recommend_for_new_users(spark: SparkSession, folder: str, rank: int = 8,
+                            blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Top 25 unrated, well-supported movies for each user with new ratings, written."""
     recs, _ = recommend_new_users(spark, read_table(spark, folder, "user_ratings"),
                                   read_table(spark, folder, "new_ratings"),
-                                  read_table(spark, folder, "movies"), rank)
+                                  read_table(spark, folder, "movies"), rank, blocks_per_side=blocks_per_side)
     return sinks.write_table(recs, f"{job_dir(spark, 'recs-new', folder)}/recommendations")
 
 
 def recommend_with_support_window(spark: SparkSession, folder: str, rank: int = 8,
-                                  days: int = 365) -> DataFrame:
+                                  days: int = 365,
+                                  blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """As ``recommend_for_new_users``, among movies that enough people rated in the last ``days`` days."""
     recs, _ = recommend_new_users(spark, read_table(spark, folder, "user_ratings"),
                                   read_table(spark, folder, "new_ratings"),
-                                  read_table(spark, folder, "movies"), rank, support_days=days)
+                                  read_table(spark, folder, "movies"), rank, support_days=days,
+                                  blocks_per_side=blocks_per_side)
     return sinks.write_table(recs.withColumnRenamed("n_ratings", "n_recent"),
                              f"{job_dir(spark, 'recs-recent', folder)}/recommendations")
 
 
-def recommend_for_all_users(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
+def recommend_for_all_users(spark: SparkSession, folder: str, rank: int = 8,
+                            blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Top 25 for every user of the valid log, by a model fitted on that log."""
     ratings = read_table(spark, folder, "user_ratings")
     valid = ops.valid_ratings(ratings)
-    model = cf.fit(valid, rank)
+    model = cf.fit(valid, rank, blocks_per_side=blocks_per_side)
     supported = cf.support(ratings, read_table(spark, folder, "movies"))
     users = valid.select("user_id").distinct()
     recs = cf.recommend(model, users, supported, ratings.select("user_id", "movie_id"))
     return sinks.write_table(recs, f"{job_dir(spark, 'recs-all', folder)}/recommendations")
 
 
+def evaluate_recommendation_lists(spark: SparkSession, folder: str, rank: int = 8, k: int = 25, like: float = 4.0,
+                                  blocks_per_side: int = cf.BLOCKS) -> DataFrame:
+    """How well the top ``k`` find movies that users rated ``like`` or more in the held-out fifth.
+
+    The factor model's lists are compared with those of the most-rated movies, over the same
+    candidates and users.
+    """
+    out = job_dir(spark, "list-quality", folder)
+    split = evaluation.two_way(_valid(spark, folder))
+    train, test = _part(split, "train"), _part(split, "test")
+    liked = sinks.write_table(test.where(F.col("rating") >= like).select("user_id", "movie_id").distinct()
+                              .join(train.select("user_id"), "user_id", "left_semi"), f"{out}/liked")
+    users = liked.select("user_id").distinct()
+    supported = sinks.write_table(cf.support(train, read_table(spark, folder, "movies")).dropDuplicates(["movie_id"]),
+                                  f"{out}/supported")
+    model = cf.fit(train, rank, blocks_per_side=blocks_per_side)
+    lists = {"model": cf.recommend(model, users, supported, train, k),
+             "most_rated": evaluation.most_rated_lists(users, supported, train, k)}
+    rows = [evaluation.list_quality(sinks.write_table(found, f"{out}/{method}"), liked, k)
+            .select(F.lit(method).alias("method"), "n_users", "precision", "recall", "ndcg", "n_movies")
+            for method, found in lists.items()]
+    return rows[0].unionByName(rows[1])
+
+
+def order_by_prediction(model, found: DataFrame, k: int = 10) -> DataFrame:
+    """Rank each request's movies by the rating that its user is predicted to give.
+
+    ``found`` holds ``request_id, user_id, movie_id``; users unknown to the model get no rows.
+    """
+    return top_k_per_group(cf.predict(model, found), ["request_id"],
+                           [F.col("prediction").desc(), F.col("movie_id").asc()], k)
+
+
+def hybrid_recommendations(spark: SparkSession, folder: str, rank: int = 8,
+                           blocks_per_side: int = cf.BLOCKS) -> DataFrame:
+    """For each request, the ten unrated movies most like the movie, best predicted rating first, written.
+
+    Metadata decides which movies are listed, the factor model only their order.
+    """
+    out = job_dir(spark, "hybrid", folder)
+    ratings, new = read_table(spark, folder, "user_ratings"), read_table(spark, folder, "new_ratings")
+    items = catalog.join_items(read_table(spark, folder, "movie_metadata"), read_table(spark, folder, "movie_credits"))
+    vectors = sinks.write_table(content.metadata_vectors(items), f"{out}/vectors")
+    supported = cf.support(ratings, read_table(spark, folder, "movies")).dropDuplicates(["movie_id"])
+    linked = sinks.write_table(content.item_of_movie(read_table(spark, folder, "movie_links"), items), f"{out}/linked")
+    found = sinks.write_table(content.unrated_like(read_table(spark, folder, "score_requests"), supported,
+                                                   _all_rated(ratings, new), linked, vectors), f"{out}/found")
+    model = cf.fit(cf.training_rows(ratings, new), rank, blocks_per_side=blocks_per_side)
+    ranked = order_by_prediction(model, found).join(supported.select("movie_id", "title"), "movie_id")
+    return sinks.write_table(ranked.select("request_id", "rank", "movie_id", "title", "similarity", "prediction"),
+                             f"{out}/recommendations")
+
+
 def score_requests(model, requests: DataFrame) -> DataFrame:
     """Predictions for the requested pairs the model can score, exactly as asked."""
     return cf.predict(model, requests.select("request_id", "user_id", "movie_id")).select(
         *PREDICTION_COLUMNS)
 
 
-def predict_requested_pairs(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
+def predict_requested_pairs(spark: SparkSession, folder: str, rank: int = 8,
+                            blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Score every request with a model fitted on valid ratings plus new ratings."""
     training = _with_new(spark, folder)
-    model = cf.fit(training, rank)
+    model = cf.fit(training, rank, blocks_per_side=blocks_per_side)
     requests = read_table(spark, folder, "score_requests")
     out = job_dir(spark, "requests", folder)
     scored = sinks.write_table(score_requests(model, requests), f"{out}/predictions")
@@ -208,15 +278,16 @@ def unscorable_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, folder: str, path: str, rank: int = 8,
-               overwrite: bool = False) -> str:
+               overwrite: bool = False,
+               blocks_per_side: int = cf.BLOCKS) -> str:
     """Fit on valid ratings plus new ratings and save the model to ``path``."""
-    return sinks.save_model(cf.fit(_with_new(spark, folder), rank), path, overwrite)
+    return sinks.save_model(cf.fit(_with_new(spark, folder), rank, blocks_per_side=blocks_per_side), path, overwrite)
 
 
-def save_new_model(spark: SparkSession, folder: str, rank: int = 8) -> str:
+def save_new_model(spark: SparkSession, folder: str, rank: int = 8, blocks_per_side: int = cf.BLOCKS) -> str:
     """Fit and save a model in a folder of its own, marked when complete; returns its path."""
     run = f"{job_dir(spark, 'model', folder, fresh=False)}/{time.time_ns():020d}"
-    save_model(spark, folder, f"{run}/als", rank)
+    save_model(spark, folder, f"{run}/als", rank, blocks_per_side=blocks_per_side)
     spark.range(1).write.parquet(f"{run}/done")
     return f"{run}/als"
 
@@ -228,8 +299,9 @@ def saved_model(spark: SparkSession, folder: str) -> str | None:
     return f"{base}/{max(runs)}/als" if runs else None
 
 
-def save_and_reload_model(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
+def save_and_reload_model(spark: SparkSession, folder: str, rank: int = 8,
+                          blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Save a fitted model, load it back from the folder, score the requests with it."""
-    save_new_model(spark, folder, rank)
+    save_new_model(spark, folder, rank, blocks_per_side)
     loaded = sinks.load_model(saved_model(spark, folder), spark)
     return score_requests(loaded, read_table(spark, folder, "score_requests"))

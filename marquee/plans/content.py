@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog, charts, content, credits, text
+from marquee.operators import ratings as ops
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import job_dir, read_table
 
@@ -181,3 +182,15 @@ def metadata_neighbours_all_items(spark: SparkSession, folder: str) -> DataFrame
     out = job_dir(spark, "metadata-neighbours", folder)
     vectors = write_table(content.metadata_vectors(items), f"{out}/vectors")
     return write_table(content.all_item_neighbours(vectors, items), f"{out}/neighbours")
+
+
+def predict_by_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested ratings predicted from the user's own ratings of movies with like metadata.
+
+    Unlike the factor model this also scores movies that nobody has rated.
+    """
+    items = load_items(spark, folder)
+    vectors = _vectors_table(spark, content.metadata_vectors(items), folder, "soup-vectors")
+    current = ops.upsert_ratings(read_table(spark, folder, "user_ratings"), read_table(spark, folder, "new_ratings"))
+    linked = content.item_of_movie(read_table(spark, folder, "movie_links"), items)
+    return content.predict_from_history(read_table(spark, folder, "score_requests"), current, linked, vectors)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import charts, evaluation
+from marquee.operators import charts, co_rating, evaluation
 from marquee.operators import ratings as ops
 from marquee.sources import sinks
 from marquee.sources.tables import RATINGS_SCHEMA, job_dir, read_table
@@ -122,3 +122,15 @@ def demographic_chart(spark: SparkSession, folder: str) -> DataFrame:
     stats = rows.groupBy("age", "movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),
                                                 F.avg("rating").alias("avg_rating"))
     return charts.grouped_ratings_chart(stats, read_table(spark, folder, "movies"), "age")
+
+
+def rating_neighbours_all_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every movie, the ten that the same users rate most alike, written as a lookup table."""
+    out = job_dir(spark, "rating-neighbours", folder)
+    movies = read_table(spark, folder, "movies").select("movie_id", "title").distinct()
+    current = ops.latest_rating_per_pair(_ratings(spark, folder))
+    # A user's mean covers movies that the list lacks; their vectors are not needed after that.
+    rows = sinks.write_table(co_rating.deviations(current).join(movies, "movie_id", "left_semi"), f"{out}/deviations")
+    near = co_rating.rated_alike(rows).join(movies, "movie_id")
+    return sinks.write_table(near.select("query_movie_id", "rank", "movie_id", "title", "score", "n_common"),
+                             f"{out}/neighbours")

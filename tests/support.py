@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import SparkSession
 
 TABLES = ("user_ratings", "movies", "movie_metadata", "movie_credits", "user_profiles",
-          "new_ratings", "score_requests", "title_queries")
+          "new_ratings", "score_requests", "title_queries", "movie_links")
 
 
 def make_session() -> SparkSession:

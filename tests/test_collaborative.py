@@ -172,3 +172,25 @@ def test_block_kernel_handles_empty_sides():
                           "features": [np.ones(2, np.float32), None]})
     out = _block_top(users, items, 3)
     assert out["movie_id"].tolist() == [2]
+
+
+def test_short_factors_are_not_scored_for_satisfied_users(spark):
+    from marquee.operators.recommend import reachable_blocks
+    rng = np.random.default_rng(4)
+    # Three blocks of items with ever shorter factors, which users could only want if they rated the rest.
+    size = np.repeat([1.0, 0.3, 0.05], 20)
+    items = {i: (rng.random(4) + 0.5) * size[i] for i in range(60)}
+    users = {u: rng.random(4) + 0.5 for u in range(30)}
+    schema = "id bigint, features array<float>"
+    uf = spark.createDataFrame([(u, x.tolist()) for u, x in users.items()], schema)
+    itf = spark.createDataFrame([(i, x.tolist()) for i, x in items.items()], schema)
+    seen = {(0, i) for i in range(19)} | {(1, 3)}
+    rated = spark.createDataFrame(sorted(seen) * 3, "user_id bigint, movie_id bigint")
+    got = top_unrated(uf, itf, rated, k=5, user_block=8, item_block=20).toPandas()
+    for u, x in users.items():
+        scored = sorted((-float(x @ v), i) for i, v in items.items() if (u, i) not in seen)
+        assert got[got.user_id == u].sort_values("rank").movie_id.tolist() == [i for _, i in scored[:5]]
+    first = top_unrated(uf, itf.where("id < 20"), rated, k=5)
+    longest = [max(np.linalg.norm(items[i]) for i in range(b, b + 20)) for b in (0, 20, 40)]
+    sent = {tuple(r) for r in reachable_blocks(uf, first, longest, 5).select("id", "rb").collect()}
+    assert sent == {(0, 1), (0, 2)}
