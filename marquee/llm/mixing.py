@@ -48,13 +48,16 @@ def budgets(leaves: DataFrame, mix: Mix) -> DataFrame:
     """``budget`` of every leaf, from its ``tokens``.
 
     Siblings are filled to one common level (budget per weight): the fullest they reach when
-    those with little to give, in order, are used up.
+    those with little to give, in order, are used up. A leaf below a node of weight zero gets
+    nothing and gives none of its tokens to the nodes above.
     """
     due = leaves.agg((F.sum("tokens") * mix.share).alias("budget"))
+    for depth in range(1, len(LEVELS) + 1):
+        leaves = leaves.where(_weight(mix, depth) > 0)
     for depth in range(1, len(LEVELS) + 1):
         above, path = list(LEVELS[: depth - 1]), list(LEVELS[:depth])
         nodes = leaves.groupBy(*path).agg((F.sum("tokens") * mix.epochs).cast("double").alias("most"))
-        nodes = nodes.withColumn("w", _weight(mix, depth)).where("w > 0")
+        nodes = nodes.withColumn("w", _weight(mix, depth))
         # The root's budget is one row, so this is no product of two tables.
         nodes = nodes.join(due, above) if above else nodes.crossJoin(F.broadcast(due))
         order = Window.partitionBy(*(above or [F.lit(0)])).orderBy(F.col("most") / F.col("w"), *path)

@@ -63,7 +63,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Columns: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to an
     earlier one), ``n_repeat_words`` (words in 3-word windows found twice or more),
-    ``clean_text`` (the lines that pass, joined), ``base_failed`` and ``kept``. A null text
+    ``clean_text`` (the lines that pass, joined), ``cleaned`` (whether any line failed),
+    ``base_failed`` and ``kept``. A null text
     counts as empty and fails for its length. The input row travels in one struct, so its
     other columns may have any names.
     """
@@ -97,9 +98,19 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     left = F.length(F.array_join("good", "")) >= MIN_TEXT_LEFT * F.length(F.array_join("lines", ""))
     return df.select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                      F.array_join("good", "\n").alias("clean_text"),
+                     (F.size("good") < F.size("lines")).alias("cleaned"),
                      failed.alias("base_failed"), (~failed & left).alias("kept"))
 
 
-def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that pass, with their columns unchanged."""
-    return keep_where(measure(docs, text), F.col("kept")).select("row.*")
+def keep_good(docs: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
+    """The documents that pass, without their failed lines; their columns are unchanged.
+
+    A text whose lines all pass stays as it is. Of others the good lines are joined, and a column
+    named ``length`` is set to the new text's number of characters.
+    """
+    good = F.when(F.col("cleaned"), F.col("clean_text")).otherwise(F.col("row").getField(text))
+    columns = [good.alias(c) if c == text else
+               F.when(F.col("cleaned"), F.length("clean_text")).otherwise(F.col("row").getField(c))
+               .cast(docs.schema[c].dataType).alias(c) if c == length else F.col("row").getField(c).alias(c)
+               for c in docs.columns]
+    return keep_where(measure(docs, text), F.col("kept")).select(*columns)
