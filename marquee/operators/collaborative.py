@@ -227,13 +227,22 @@ def support(ratings: DataFrame, movies: DataFrame, minimum: int = MIN_SUPPORT) -
 def unrated_candidates(users: DataFrame, supported: DataFrame, rated: DataFrame) -> DataFrame:
     """Every (user, supported movie) pair the user has no row for: ``user_id, movie_id, n_ratings``.
 
-    The product of users and movies is formed block by block; the rated pairs are
-    then removed with an anti join on the pair.
+    The product of users and movies is formed block by block. Each user brings the rated movies of
+    a block along, so the product is filtered where it is formed and never shuffled.
     """
-    pairs = blocks.all_pairs(users.select("user_id"), supported.select("movie_id", "n_ratings"),
-                             "user_id", "movie_id")
-    seen = rated.select("user_id", "movie_id").join(users.select("user_id"), "user_id", "left_semi")
-    return pairs.join(seen, ["user_id", "movie_id"], "left_anti")
+    wanted = users.select("user_id").distinct()
+    items = supported.select("movie_id", "n_ratings")
+    n_items = blocks.block_count(items, 4096, min_block=4096)
+    n_users = blocks.block_count(wanted, 4096, other=n_items)
+    seen = (rated.select("user_id", "movie_id").join(wanted, "user_id", "left_semi")
+            .join(items.select("movie_id"), "movie_id", "left_semi").distinct())
+    lists = (blocks.assign_pair(seen, "user_id", "movie_id", n_users, n_items)
+             .groupBy("user_id", "lb", "rb").agg(F.collect_list("movie_id").alias("seen")))
+    left = (blocks.assign_left(wanted, "user_id", n_users, n_items).join(lists, ["user_id", "lb", "rb"], "left")
+            .select("lb", "rb", "user_id", F.coalesce("seen", F.array().cast("array<bigint>")).alias("seen")))
+    right = blocks.assign_right(items, "movie_id", n_users, n_items)
+    return (left.join(right, ["lb", "rb"]).where(~F.array_contains("seen", F.col("movie_id")))
+            .select("user_id", "movie_id", "n_ratings"))
 
 
 def recommend(model: ALSModel, users: DataFrame, supported: DataFrame, rated: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import charts, co_rating, evaluation
 from marquee.operators import ratings as ops
-from marquee.sources import sinks
+from marquee.sources import merged, sinks
 from marquee.sources.tables import RATINGS_SCHEMA, job_dir, read_table
 
 
@@ -88,26 +88,36 @@ def mean_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def _content_key(rows: DataFrame) -> str:
+    """A name for the rows themselves: their count and the sum of their hashes."""
+    n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{n}_{total or 0}"
+
+
 def append_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The rating table with the new batch appended; a rerun does not append it again.
 
-    A batch is named by its content (row count and the sum of the rows' hashes), so other
-    ratings under the same table name are another batch.
+    A batch is named by its content, so other ratings under the same table name are another batch.
     """
     table = job_dir(spark, "appended-ratings", folder, fresh=False)
     new = read_table(spark, folder, "new_ratings").select(*ops.RATING_COLUMNS)
-    n, total = new.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*new.columns).cast("decimal(38,0)"))).first()
-    batch = f"{n}_{total or 0}"
+    batch = _content_key(new)
     sinks.append_batch(new, table, batch)
     stored = spark.read.schema(RATINGS_SCHEMA).parquet(f"{table}/batch_id={batch}")
     return ops.append_ratings(_ratings(spark, folder), stored)
 
 
 def upsert_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The rating table keyed by (user, movie) after merging the new batch, written."""
-    out = job_dir(spark, "upserted-ratings", folder)
-    merged = ops.upsert_ratings(_ratings(spark, folder), read_table(spark, folder, "new_ratings"))
-    return sinks.write_table(merged, f"{out}/ratings")
+    """The stored table keyed by (user, movie) after merging the new batch into it.
+
+    The first run for a rating log fills the table from it; later ones only merge the batch.
+    """
+    log = _ratings(spark, folder).select(*ops.RATING_COLUMNS)
+    table = f"{job_dir(spark, 'merged-ratings', folder, fresh=False)}/{_content_key(log)}"
+    if not merged.exists(spark, table):
+        merged.merge(log, table)
+    merged.merge(read_table(spark, folder, "new_ratings"), table)
+    return merged.read(spark, table)
 
 
 def demographic_chart(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,3 +65,10 @@ def test_block_products_are_cogroups_not_cross_joins(spark, sf001):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "CartesianProduct" not in _plan(cands) and "BroadcastNestedLoopJoin" not in _plan(cands)
     assert recs.where(F.col("rank") > 25).count() == 0
+
+
+def test_the_product_of_users_and_movies_is_not_shuffled(spark, sf001):
+    from marquee.plans import collaborative
+    plan = _plan(collaborative.unrated_candidates(spark, sf001)).split("== Initial Plan ==")[-1]
+    top = plan[: plan.index("Exchange")]
+    assert "Join" in top and "array_contains" in plan    # nothing above the join of the blocks moves rows
