@@ -24,14 +24,11 @@ def join_items(metadata: DataFrame, credits: DataFrame, *more: str) -> DataFrame
 
 def unmatched_ids(metadata: DataFrame, credits: DataFrame) -> DataFrame:
     """Ids present in only one of metadata and credits, tagged by the side holding them."""
-    left = metadata.select("tmdb_id", F.col("title").alias("m_title"))
-    right = credits.select("tmdb_id", F.col("title").alias("c_title"))
-    joined = left.join(right, "tmdb_id", "full_outer")
-    return (joined.where(F.col("m_title").isNull() | F.col("c_title").isNull())
-            .select("tmdb_id",
-                    F.when(F.col("c_title").isNull(), F.lit("metadata_only"))
-                    .otherwise(F.lit("credits_only")).alias("side"),
-                    F.coalesce("m_title", "c_title").alias("title")))
+    left = metadata.select("tmdb_id", F.struct("title").alias("m"))
+    right = credits.select("tmdb_id", F.struct("title").alias("c"))
+    joined = left.join(right, "tmdb_id", "full_outer").where(F.col("m").isNull() | F.col("c").isNull())
+    side = F.when(F.col("c").isNull(), F.lit("metadata_only")).otherwise(F.lit("credits_only"))
+    return joined.select("tmdb_id", side.alias("side"), F.coalesce("m.title", "c.title").alias("title"))
 
 
 def resolve_titles(queries: DataFrame, items: DataFrame) -> DataFrame:

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import ENGLISH_STOP_WORDS
 from marquee.operators import catalog, credits, similarity, text
+from marquee.sources.sinks import write_table
 
 
-def plot_vectors(items: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
-    """Unit-length TF-IDF vectors of the overviews, ``tmdb_id, term, weight``."""
+def plot_vectors(items: DataFrame, stop_words=ENGLISH_STOP_WORDS, folder: str | None = None) -> DataFrame:
+    """Unit-length TF-IDF vectors of the overviews, ``tmdb_id, term, weight``.
+
+    The term counts are read twice, for the vocabulary and for the vectors. With ``folder`` they
+    are written there, so that every overview is tokenised once.
+    """
     counts = text.term_counts(items, "overview", stop_words)
+    if folder:
+        counts = write_table(counts, f"{folder}/term_counts")
     n_items = items.agg(F.count(F.lit(1))).scalar()
     return text.tfidf(counts, text.vocabulary(counts, n_items))
 

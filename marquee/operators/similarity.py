@@ -20,6 +20,7 @@ distribution, and only ``k`` rows per query and item block leave a task.
 from __future__ import annotations
 
 import sys
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from marquee.operators import blocks
 from marquee.operators.ranking import top_k_per_group
 from marquee.operators.topk import best_columns
+from marquee.sources.tables import shared_dir
 
 # The block kernel runs in Python workers; shipping this module by value means the
 # workers need numpy and pandas but not this package.
@@ -201,8 +203,9 @@ def approx_nearest(vectors: DataFrame, query_ids: DataFrame, k: int = 10,
               .select("query_item", "item",
                       (F.col("part") + F.coalesce(F.col("rest"), F.lit(0.0))).alias("score")))
     order = [F.round("score", 6).desc(), F.col("item").asc()]
-    found = top_k_per_group(scored, ["query_item"], order, k).select(
-        "query_item", "rank", "item", "score").persist()
+    path = f"{shared_dir(vectors.sparkSession)}/marquee/near-{uuid.uuid4().hex[:12]}"
+    top_k_per_group(scored, ["query_item"], order, k).select("query_item", "rank", "item", "score").write.parquet(path)
+    found = vectors.sparkSession.read.parquet(path)
     reach = q_common.groupBy("query_item").agg(F.sqrt(F.sum(F.col("wq") * F.col("wq"))).alias("reach"))
     last = found.where(F.col("rank") == k).select("query_item", "score")
     final = (last.join(reach, "query_item", "left")

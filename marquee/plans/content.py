@@ -123,7 +123,7 @@ def overview_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def overview_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Unit-length TF-IDF weights per item and overview term."""
-    return content.plot_vectors(load_items(spark, folder))
+    return content.plot_vectors(load_items(spark, folder), folder=job_dir(spark, "plot-terms", folder))
 
 
 def soup_term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,10 +136,15 @@ def _vectors_table(spark: SparkSession, vectors: DataFrame, folder: str, name: s
     return write_table(vectors, f"{job_dir(spark, name, folder)}/vectors")
 
 
+def _plot_vectors_table(spark: SparkSession, items: DataFrame, folder: str) -> DataFrame:
+    return _vectors_table(spark, content.plot_vectors(items, folder=job_dir(spark, "plot-terms", folder)), folder,
+                          "plot-vectors")
+
+
 def similar_by_plot(spark: SparkSession, folder: str) -> DataFrame:
     """The ten items most similar by plot TF-IDF cosine, for each requested title."""
     items = load_items(spark, folder)
-    vectors = _vectors_table(spark, content.plot_vectors(items), folder, "plot-vectors")
+    vectors = _plot_vectors_table(spark, items, folder)
     return content.similar_for_titles(vectors, items, read_table(spark, folder, "title_queries"))
 
 
@@ -162,7 +167,7 @@ def similar_by_metadata(spark: SparkSession, folder: str) -> DataFrame:
 def approx_plot_neighbours(spark: SparkSession, folder: str, max_df: int = 1000) -> DataFrame:
     """Plot neighbours of requested titles from rare-term candidates, scored exactly."""
     items = load_items(spark, folder)
-    vectors = _vectors_table(spark, content.plot_vectors(items), folder, "plot-vectors")
+    vectors = _plot_vectors_table(spark, items, folder)
     return content.approx_similar_for_titles(vectors, items,
                                              read_table(spark, folder, "title_queries"),
                                              max_df=max_df)
@@ -172,7 +177,7 @@ def plot_neighbours_all_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every item's ten nearest items by plot, written as a lookup table."""
     items = load_items(spark, folder)
     out = job_dir(spark, "plot-neighbours", folder)
-    vectors = write_table(content.plot_vectors(items), f"{out}/vectors")
+    vectors = write_table(content.plot_vectors(items, folder=out), f"{out}/vectors")
     return write_table(content.all_item_neighbours(vectors, items), f"{out}/neighbours")
 
 

@@ -82,10 +82,7 @@ def split_ratings_two_way(spark: SparkSession, folder: str) -> DataFrame:
 def mean_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE of the training mean on the validation and test parts of the 6:2:2 split."""
     tagged = evaluation.three_way(ops.valid_ratings(_ratings(spark, folder)))
-    train = tagged.where(F.col("part") == "train")
-    parts = [evaluation.mean_baseline(train, tagged.where(F.col("part") == p))
-             .select(F.lit(p).alias("part"), "n", "rmse") for p in ("validation", "test")]
-    return parts[0].unionByName(parts[1])
+    return evaluation.mean_baselines(tagged, ("validation", "test"))
 
 
 def _content_key(rows: DataFrame) -> str:

@@ -44,3 +44,11 @@ def test_error_bands_by_activity(spark):
     scored = spark.createDataFrame([(1, 4.0, 3.0), (1, 3.0, 3.0)], "user_id bigint, rating double, prediction double")
     got = {r.min_ratings: tuple(r)[1:] for r in evaluation.error_by_activity(tagged, scored).collect()}
     assert got == {2: (1, 2, 0, math.sqrt(0.5)), 1: (1, 0, 1, None)}
+
+
+def test_rows_without_a_title_are_on_the_right_side(spark):
+    from marquee.operators import catalog
+    metadata = spark.createDataFrame([(1, None), (2, None), (3, "c")], "tmdb_id bigint, title string")
+    credits = spark.createDataFrame([(1, None), (3, None), (4, None)], "tmdb_id bigint, title string")
+    got = sorted(tuple(r) for r in catalog.unmatched_ids(metadata, credits).collect())
+    assert got == [(2, "metadata_only", None), (4, "credits_only", None)]
