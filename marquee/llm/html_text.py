@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 512, 64, 16
-WIDTH = PATH_BUCKETS + WORD_BUCKETS + 1
+WIDTH = PATH_BUCKETS + WORD_BUCKETS + 2
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
@@ -83,20 +83,23 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return found
 
 
+SENTENCE_ENDS = tuple(".!?:;…。！？")
+
+
 @cache
 def _place(token: str) -> int:
     return crc32(token.encode()) % PATH_BUCKETS
 
 
 def vectors(page: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
-    """One row per block: which path tokens it has, the shares of its words' buckets, its length."""
+    """One row per block: its path tokens, the shares of its words' buckets, its length, how it ends."""
     out = np.zeros((len(page), WIDTH), np.float32)
     for row, (path, text) in zip(out, page, strict=True):
         row[[_place(t) for t in path]] = 1
         words = text.lower().encode("utf-8", "replace").split()
         counts = np.bincount([crc32(w) % WORD_BUCKETS for w in words], minlength=WORD_BUCKETS)
-        row[PATH_BUCKETS: -1] = counts / np.sqrt((counts * counts).sum())
-        row[-1] = np.log1p(len(words)) / 4
+        row[PATH_BUCKETS: -2] = counts / np.sqrt((counts * counts).sum())
+        row[-2:] = np.log1p(len(words)) / 4, text.rstrip("\"'”»)")[-1:] in SENTENCE_ENDS
     return out
 
 
@@ -117,8 +120,12 @@ FURNITURE = {
 }
 
 
-def composed_page(rng: random.Random) -> tuple[str, list[int]]:
-    """A page made by rule, and for each of its blocks whether it belongs to the main text."""
+def composed_page(rng: random.Random, plain: bool = False) -> tuple[str, list[int]]:
+    """A page made by rule, and for each of its blocks whether it belongs to the main text.
+
+    The main text of a ``plain`` page has no telling name around it: a container of any name or
+    none at all. There, whole sentences and what stands around them have to tell.
+    """
     labels: list[int] = []
 
     def words(n: int) -> str:
@@ -129,11 +136,27 @@ def composed_page(rng: random.Random) -> tuple[str, list[int]]:
         attribute = f' {"id" if mark == "#" else "class"}="{name}"' if mark else ""
         return f"<{tag}{attribute}>{inside}</{tag}>"
 
+    def name() -> str:
+        return "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 8)))
+
+    def sentences(n: int, share: float) -> str:
+        return words(n) + (rng.choice(".....?!") if rng.random() < share else "")
+
+    def links(kinds: str) -> str:
+        said = FURNITURE[kinds].split()
+        texts = [rng.choice((rng.choice(said), words(rng.randint(1, 3)))) for _ in range(rng.randint(2, 8))]
+        labels.extend([0] * len(texts))
+        shape = rng.choice(("<li><a href='#'>{}</a></li>", "<td><a href='#'>{}</a></td>", "<div><a href='#'>{}</a></div>"))
+        inside = "".join(shape.format(t) for t in texts)
+        return f"<table><tr>{inside}</tr></table>" if "<td>" in shape else f"<ul>{inside}</ul>" if "<li>" in shape else inside
+
     def furniture(kinds: str) -> str:
+        if plain and rng.random() < 0.4:
+            return rng.choice((str, lambda x: tagged(f"div.{name()}", x)))(links(kinds))
         parts = []
         for _ in range(rng.randint(1, 5)):
             said = rng.choice(FURNITURE[kinds].split()) + " " if rng.random() < 0.4 else ""
-            text = said + words(rng.choice((1, 2, 5, 12, 40)))
+            text = said + sentences(rng.choice((1, 2, 5, 12, 40)), 0.6)
             shape = rng.choice(("{}", "<p>{}</p>", "<ul><li><a href='#'>{}</a></li></ul>", "<div>{}</div>", "<h3>{}</h3>"))
             if shape == "{}" and parts:
                 shape = "<p>{}</p>"
@@ -148,14 +171,18 @@ def composed_page(rng: random.Random) -> tuple[str, list[int]]:
         body.append(f"<h1>{words(rng.randint(2, 10))}</h1>")
         labels.append(1)
     for _ in range(rng.choice((1, 2, 3, 6, 15))):
-        text = words(rng.choice((1, 3, 10, 30, 80)))
+        text = sentences(rng.choice((8, 15, 30, 80) if plain else (1, 3, 10, 30, 80)), 0.95 if plain else 0.6)
         body.append(rng.choice(("<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<p><b>{}</b></p>", "<h2>{}</h2>", "<div>{}</div>",
                                 "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<pre>{}</pre>",
                                 "<table><tr><td>{}</td></tr></table>", "<p>{} <a href='#'>x</a></p>")).format(text))
         labels.append(1)
         if rng.random() < 0.08:
             body.append(furniture(rng.choice(kinds[3:])))
-    main = tagged(rng.choice(CONTENT), "".join(body))
+    main = "".join(body)
+    if not plain:
+        main = tagged(rng.choice(CONTENT), main)
+    elif rng.random() < 0.6:
+        main = tagged(f"{rng.choice(('div', 'div', 'section', 'td'))}.{name()}{rng.choice(('', '-main', '-body'))}", main)
     if rng.random() < 0.3:
         main = tagged(rng.choice(("div.container", "div.wrapper", "div#page", "main", "section")), main)
     bottom = [furniture(k) for k in kinds if rng.random() < 0.35]
@@ -231,12 +258,12 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def train(pages: int = 900, epochs: int = 6, seed: int = 5) -> Labeller:
+def train(pages: int = 1400, epochs: int = 6, seed: int = 5) -> Labeller:
     """Fit the labeller on composed pages with Adam; a few seconds on one core."""
     rng, noise = random.Random(seed), np.random.default_rng(seed)
     data = []
-    for _ in range(pages):
-        page, labels = composed_page(rng)
+    for i in range(pages):
+        page, labels = composed_page(rng, plain=i % 5 < 2)
         found = blocks(page)
         if len(found) == len(labels):
             data.append((vectors(found), np.array(labels, np.float32)))

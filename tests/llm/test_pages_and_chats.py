@@ -25,6 +25,37 @@ def test_labels_of_unseen_pages_are_right():
     assert html_text.main_texts(model, [page, None, "", "<p", "<<<>>>"])[:3] == ["A & B\nOne two three\n1 < 2 ©", "", ""]
 
 
+def test_pages_of_many_shapes_come_back_whole_and_without_menus():
+    """Pages written by hand, unlike the composed ones that the labeller learns from."""
+    title, *said = text = [
+        "Old bridge to be repaired", "The council voted on Tuesday to repair the old bridge before the winter.",
+        "Engineers had warned for years that its pillars were worn, and traffic was limited in May.",
+        "Work begins next month and will take about a year, the mayor said."]
+    menu = "<ul>" + "".join(f"<li><a href='/'>{x}</a></li>" for x in ("Home", "News", "Sport", "Contact")) + "</ul>"
+    nav, foot = f"<nav>{menu}</nav>", "<footer><p>© 2020 The Gazette. All rights reserved.</p></footer>"
+    story = f"<h1>{title}</h1>" + "".join(f"<p>{x}</p>" for x in said)
+    items = ["The bridge gets new pillars in spring.", "Buses take another way until then."]
+    shapes = [
+        (f"{nav}<article>{story}</article>{foot}", text),
+        (f"{nav}<div class='col-main'>{story}</div><div class='sidebar'><h3>Most read</h3><ul><li><a href='#'>"
+         f"Storm ahead</a></li></ul></div>{foot}", text),
+        (menu + story, text),
+        (menu + story + foot, text),
+        (f"<table><tr><td><a href='/'>Home</a></td><td><a href='/n'>News</a></td></tr></table>"
+         f"<table><tr><td>{story}</td></tr></table>", text),
+        (f"<header><a href='/'>The Gazette</a></header><div><div><div>{story}</div></div></div>{foot}", text),
+        (f"{nav}<section id='story-text'>{story}</section><section class='comments'><p>Anna wrote: About time, "
+         f"I drive there each day.</p></section>{foot}", text),
+        (f"<div class='cookie-notice'><p>We use cookies to improve this site.</p></div><div class='page-text'>{story}"
+         "</div><form class='newsletter'>Subscribe to our newsletter</form>", text),
+        (f"{nav}<div class='col-main'><h1>{title}</h1><p>{said[0]}</p><h2>What will change</h2><ul><li>{items[0]}</li>"
+         f"<li>{items[1]}</li></ul><p>{said[2]}</p></div>{foot}", [title, said[0], "What will change", *items, said[2]]),
+        (f"<div role='navigation'>{menu}</div><div role='main'>{story}</div><div role='contentinfo'>Imprint</div>", text),
+    ]
+    pages = [f"<!DOCTYPE html><html><head><title>x</title></head><body>{body}</body></html>" for body, _ in shapes]
+    assert html_text.main_texts(html_text.train(), pages) == ["\n".join(want) for _, want in shapes]
+
+
 def test_archives_return_what_was_written(spark, scratch):
     texts = ["<p>same</p>", "<p>same</p>", "", None, "ü" * 5000, "HTTP\r\n\r\nContent-Length: 9", "<p>same</p>"]
     pages = spark.createDataFrame([(i, f"http://x/{i}", t) for i, t in enumerate(texts)] + [(None, None, "<p>same</p>")],
