@@ -65,3 +65,15 @@ def dataset_counts(ratings: DataFrame, movies: DataFrame, metadata: DataFrame,
         metadata.agg(F.count(F.lit(1))).scalar().alias("n_metadata"),
         credits.agg(F.count(F.lit(1))).scalar().alias("n_credits"),
         n_items.alias("n_items"))
+
+
+def repeated_movies(movies: DataFrame) -> DataFrame:
+    """``movie_id, kept_id``: each movie listed again under a higher id, with the lowest id of its title.
+
+    Titles are equal but for spaces at their ends; blank ones match no other. An id listed several
+    times counts under the first of its titles in order.
+    """
+    listed = (movies.groupBy("movie_id").agg(F.min(F.trim(F.coalesce("title", F.lit("")))).alias("title"))
+              .where(F.col("title") != ""))
+    kept = listed.groupBy("title").agg(F.min("movie_id").alias("kept_id"), F.count("*").alias("n")).where("n > 1")
+    return listed.join(kept, "title").where("movie_id > kept_id").select("movie_id", "kept_id")

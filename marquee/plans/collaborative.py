@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.scoring import rmse
 from marquee.operators import catalog, content, evaluation
 from marquee.operators import collaborative as cf
 from marquee.operators import ratings as ops
@@ -135,6 +137,33 @@ def holdout_error_by_activity(spark: SparkSession, folder: str, ranks=cf.RANKS,
     return result
 
 
+def backtest_by_year(spark: SparkSession, folder: str, rank: int = 8, parallelism: int = 3,
+                     blocks_per_side: int = cf.BLOCKS) -> DataFrame:
+    """Error of yearly refits: each year's ratings predicted by a model fitted on all earlier years.
+
+    ``mean_rmse`` is the error of the earlier years' mean rating over the same rows. The first year has
+    nothing to learn from and gets no row. Up to ``parallelism`` years are fitted at once.
+    """
+    path = f"{job_dir(spark, 'backtest', folder)}/ratings"
+    _valid(spark, folder).withColumn("year", F.year("rated_at")).write.partitionBy("year").parquet(path)
+    rows = spark.read.parquet(path)
+    totals = rows.groupBy("year").agg(F.count("*").alias("n"), F.sum("rating").alias("s")).orderBy("year").collect()
+
+    def replay(i: int) -> tuple:
+        year, n_train = totals[i].year, sum(t.n for t in totals[:i])
+        mean = sum(t.s for t in totals[:i]) / n_train
+        model = cf.fit(rows.where(F.col("year") < year), rank, blocks_per_side=blocks_per_side)
+        error = cf.predict(model, rows.where(F.col("year") == year)).agg(
+            F.count("*").alias("n"), rmse(F.col("rating"), F.col("prediction")).alias("model"),
+            rmse(F.col("rating"), F.lit(mean)).alias("mean")).first()
+        return year, n_train, error.n, totals[i].n - error.n, error.model, error.mean
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        years = list(pool.map(replay, range(1, len(totals))))
+    return spark.createDataFrame(years, "year int, n_train bigint, n_scored bigint, n_dropped bigint, "
+                                        "rmse double, mean_rmse double")
+
+
 def _new_users(new: DataFrame) -> DataFrame:
     return new.where(F.col("rating").isNotNull()).select("user_id").distinct()
 
@@ -284,21 +313,31 @@ def save_model(spark: SparkSession, folder: str, path: str, rank: int = 8,
     return sinks.save_model(cf.fit(_with_new(spark, folder), rank, blocks_per_side=blocks_per_side), path, overwrite)
 
 
-def save_new_model(spark: SparkSession, folder: str, rank: int = 8, blocks_per_side: int = cf.BLOCKS) -> str:
-    """Fit and save a model in a folder of its own, marked when complete; returns its path."""
-    run = f"{job_dir(spark, 'model', folder, fresh=False)}/{time.time_ns():020d}"
-    save_model(spark, folder, f"{run}/als", rank, blocks_per_side=blocks_per_side)
-    spark.range(1).write.parquet(f"{run}/done")
+def save_marked(model, base: str) -> str:
+    """Save a fitted model in a new folder below ``base``, marked when complete; returns its path."""
+    run = f"{base}/{time.time_ns():020d}"
+    sinks.save_model(model, f"{run}/als")
+    SparkSession.active().range(1).write.parquet(f"{run}/done")
     return f"{run}/als"
 
 
-def saved_model(spark: SparkSession, folder: str) -> str | None:
-    """Path of the model that was saved last for ``folder``, by this run or an earlier one."""
-    base = job_dir(spark, "model", folder, fresh=False)
+def last_saved(spark: SparkSession, base: str) -> str | None:
+    """Path of the last complete model below ``base``, of this run or an earlier one."""
     runs = [r for r in files.list_dirs(spark, base) if files.exists(spark, f"{base}/{r}/done/_SUCCESS")]
     return f"{base}/{max(runs)}/als" if runs else None
 
 
+def save_new_model(spark: SparkSession, folder: str, rank: int = 8, blocks_per_side: int = cf.BLOCKS) -> str:
+    """Fit on valid ratings plus new ratings and save the model in a folder of its own; returns its path."""
+    return save_marked(cf.fit(_with_new(spark, folder), rank, blocks_per_side=blocks_per_side),
+                       job_dir(spark, "model", folder, fresh=False))
+
+
+def saved_model(spark: SparkSession, folder: str) -> str | None:
+    """Path of the model that was saved last for ``folder``."""
+    return last_saved(spark, job_dir(spark, "model", folder, fresh=False))
+
+
 def save_and_reload_model(spark: SparkSession, folder: str, rank: int = 8,
                           blocks_per_side: int = cf.BLOCKS) -> DataFrame:
     """Save a fitted model, load it back from the folder, score the requests with it."""

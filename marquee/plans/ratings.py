@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import charts, co_rating, evaluation
+from marquee.operators import catalog, charts, co_rating, evaluation, history, offsets
 from marquee.operators import ratings as ops
 from marquee.sources import merged, sinks
-from marquee.sources.tables import RATINGS_SCHEMA, job_dir, read_table
+from marquee.sources.tables import RATINGS_SCHEMA, content_key, job_dir, read_table
 
 
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,12 +85,6 @@ def mean_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.mean_baselines(tagged, ("validation", "test"))
 
 
-def _content_key(rows: DataFrame) -> str:
-    """A name for the rows themselves: their count and the sum of their hashes."""
-    n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
-    return f"{n}_{total or 0}"
-
-
 def append_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The rating table with the new batch appended; a rerun does not append it again.
 
@@ -98,7 +92,7 @@ def append_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """
     table = job_dir(spark, "appended-ratings", folder, fresh=False)
     new = read_table(spark, folder, "new_ratings").select(*ops.RATING_COLUMNS)
-    batch = _content_key(new)
+    batch = content_key(new)
     sinks.append_batch(new, table, batch)
     stored = spark.read.schema(RATINGS_SCHEMA).parquet(f"{table}/batch_id={batch}")
     return ops.append_ratings(_ratings(spark, folder), stored)
@@ -110,7 +104,7 @@ def upsert_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
     The first run for a rating log fills the table from it; later ones only merge the batch.
     """
     log = _ratings(spark, folder).select(*ops.RATING_COLUMNS)
-    table = f"{job_dir(spark, 'merged-ratings', folder, fresh=False)}/{_content_key(log)}"
+    table = f"{job_dir(spark, 'merged-ratings', folder, fresh=False)}/{content_key(log)}"
     if not merged.exists(spark, table):
         merged.merge(log, table)
     merged.merge(read_table(spark, folder, "new_ratings"), table)
@@ -141,3 +135,32 @@ def rating_neighbours_all_movies(spark: SparkSession, folder: str) -> DataFrame:
     near = co_rating.rated_alike(rows).join(movies, "movie_id")
     return sinks.write_table(near.select("query_movie_id", "rank", "movie_id", "title", "score", "n_common"),
                              f"{out}/neighbours")
+
+
+def merge_duplicate_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating log with movies that are listed under several ids brought under the lowest one.
+
+    Writes the movie list without the repeated entries, each dropped id with the one that replaces it,
+    and the ratings. All ratings stay, also those that a user gave under two ids.
+    """
+    out = job_dir(spark, "merged-movies", folder)
+    movies = read_table(spark, folder, "movies")
+    replaced = sinks.write_table(catalog.repeated_movies(movies), f"{out}/replaced")
+    sinks.write_table(movies.join(replaced, "movie_id", "left_anti").select(*movies.columns), f"{out}/movies")
+    merged_rows = _ratings(spark, folder).join(replaced, "movie_id", "left").select(
+        "user_id", F.coalesce("kept_id", "movie_id").alias("movie_id"), F.col("movie_id").alias("old_movie_id"),
+        "rating", "rated_at")
+    return sinks.write_table(merged_rows, f"{out}/ratings")
+
+
+def ranking_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating with what was known about its user and movie before it was given, written."""
+    rows = history.ranking_training_table(_ratings(spark, folder), read_table(spark, folder, "movies"))
+    return sinks.write_table(rows, f"{job_dir(spark, 'ranking-training', folder)}/rows")
+
+
+def rating_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Fair scores of movies and the generosity of users, from the current rating of each pair, written."""
+    out = job_dir(spark, "rating-offsets", folder)
+    current = sinks.write_table(ops.latest_rating_per_pair(_ratings(spark, folder)), f"{out}/current")
+    return offsets.rating_offsets(current, out)

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators import collaborative as cf
+from marquee.operators import ratings as ops
 from marquee.sources import files, sinks
-from marquee.sources.tables import RATINGS_SCHEMA, job_dir
+from marquee.sources.tables import RATINGS_SCHEMA, content_key, job_dir, read_table
 from marquee.plans import collaborative
+from marquee.streaming import recommendations as lstream
 from marquee.streaming import ratings as rstream
 from marquee.streaming import requests as qstream
 
@@ -45,3 +48,23 @@ def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     qstream.score_stream(spark, model, folder, "score_requests.parque[t]", f"{base}/scored",
                          f"{base}/unscorable", f"{base}/checkpoint")
     return qstream.read_outputs(spark, f"{base}/scored", qstream.SCORED_SCHEMA)
+
+
+def stream_recommendations(spark: SparkSession, folder: str, rank: int = 8) -> DataFrame:
+    """Top 25 of each user with new ratings, kept current as these arrive, from a saved model of the log.
+
+    The first run for a rating log fits and saves the model; later ones load it. The current lists are
+    written as a table of their own after each run.
+    """
+    log = read_table(spark, folder, "user_ratings")
+    base = f"{job_dir(spark, 'stream-lists', folder, fresh=False)}/{content_key(log)}-{rank}"
+    path = (collaborative.last_saved(spark, f"{base}/model")
+            or collaborative.save_marked(cf.fit(ops.valid_ratings(log), rank), f"{base}/model"))
+    supported = sinks.write_table(cf.support(log, read_table(spark, folder, "movies")).dropDuplicates(["movie_id"]),
+                                  f"{job_dir(spark, 'supported', folder)}/movies")
+    lstream.maintain_lists(spark, sinks.load_model(path, spark), log, supported, folder,
+                           "new_ratings.parque[t]", f"{base}/tables", f"{base}/checkpoint")
+    if not files.exists(spark, f"{base}/tables/received"):
+        return spark.createDataFrame([], lstream.LISTS_SCHEMA)
+    return sinks.write_table(lstream.current_lists(spark, f"{base}/tables"),
+                             f"{job_dir(spark, 'current-lists', folder)}/recommendations")
