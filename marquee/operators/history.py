@@ -11,14 +11,16 @@ from marquee.operators import ratings as ops
 NO_GENRES = "(no genres listed)"
 
 
-def with_earlier(rows: DataFrame, keys: list[str], count: str, mean: str) -> DataFrame:
+def with_earlier(rows: DataFrame, keys: list[str], count: str, mean: str, log: DataFrame | None = None) -> DataFrame:
     """``rows`` with the count and mean ``rating`` of the rows of the same ``keys`` with an earlier ``rated_at``.
 
+    ``log`` may give the same rows before columns were added, which saves deriving these for the totals.
+
     Days are added up first and running totals taken over them. Only rows of one key and day are then
     put in order together, so a movie with a large share of all ratings is spread over many tasks.
     """
     day = F.to_date("rated_at")
-    days = rows.groupBy(*keys, day.alias("day")).agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
+    days = (rows if log is None else log).groupBy(*keys, day.alias("day")).agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
     past = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(*keys, "day", F.coalesce(F.sum("n").over(past), F.lit(0)).alias("n_past"),
                        F.coalesce(F.sum("s").over(past), F.lit(0.0)).alias("s_past"))
@@ -46,6 +48,6 @@ def ranking_training_table(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     by_genre = with_earlier(rows.join(movie_genres(movies), "movie_id"), ["user_id", "genre"], "n", "genre_mean")
     taste = by_genre.where("n > 0").groupBy(*key).agg(F.avg("genre_mean").alias("taste_mean"))
     known = with_earlier(with_earlier(rows, ["user_id"], "user_count", "user_mean"),
-                         ["movie_id"], "movie_count", "movie_mean")
+                         ["movie_id"], "movie_count", "movie_mean", log=rows)
     return known.join(taste, key, "left").select("user_id", "movie_id", "rated_at", "rating", "user_count", "user_mean",
                                                  "movie_count", "movie_mean", "taste_mean")
