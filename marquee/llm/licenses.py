@@ -2,7 +2,8 @@
 
 Sparse word and word-pair counts feed a multinomial logistic regression over licence
 families and an unknown class. A prediction stands only if it is surer than nearly all held-out
-ordinary paragraphs were, and if the paragraph repeats most of one of the family's notices.
+ordinary paragraphs were, if the paragraph repeats most of one of the family's notices, and if it neither
+names a near relative of that licence nor denies it.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ NOTICES = {
     "LGPL": ("licensed under the GNU Lesser General Public License, version 3.",
              "under the terms of the GNU Lesser General Public License as published by the Free "
              "Software Foundation"),
+    "AGPL": ("This work is licensed under the GNU Affero General Public License, version 3.",
+             "under the terms of the GNU Affero General Public License as published by the Free "
+             "Software Foundation"),
     "BSD": ("Licensed under the BSD 3-Clause License.", "Released under the BSD license.",
             "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"),
@@ -48,7 +52,28 @@ NOTICES = {
                  "Attribution-NonCommercial 4.0 International License"),
     "CC0": ("Released under CC0 1.0.", "This work is dedicated to the public domain.",
             "To the extent possible under law, the author has waived all copyright"),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted", "Licensed under the ISC license."),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "EPL": ("under the terms of the Eclipse Public License", "Licensed under the Eclipse Public License, version 2.0."),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+}
+# The words that set a family's notices apart from those of its relatives.
+OWN = {"LGPL": r"\b(?:lesser|library)\b", "AGPL": r"\baffero\b", "EPL": r"\beclipse\b", "BSL-1.0": r"\bboost\b",
+       "MPL-2.0": r"\bmozilla\b"}
+# Words that a family's own notices never hold, but those of its nearest relatives do.
+OTHERS = {
+    "GPL": r"\b(?:affero|lesser|library)\b",
+    "LGPL": r"\baffero\b",
+    "Apache-2.0": r"\b(?:version|v\.?|license|licenses/license)[ -]*1\.[01]\b",
+    "MPL-2.0": r"\b(?:version|v\.?|license) *1\.[01]\b",
+    "CC-BY": r"\bby-(?:nc|sa|nd)|non-?commercial|share-?alike|no-?deriv",
+    "CC-BY-SA": r"\bby-n[cd]|non-?commercial|no-?deriv",
+    "CC-BY-NC": r"\bby-(?:nc-)?(?:sa|nd)|share-?alike|no-?deriv",
 }
+# A sentence that says which licence does not apply.
+DENIED = (r"\b(?:not|never|no longer|isn't|wasn't|aren't)\s+(?:\w+\s+)?"
+          r"(?:released|licensed|distributed|available|dedicated|covered|subject|under)\b")
 # Sentences that speak of licences without granting one.
 ORDINARY = ("You need a driving licence to rent a car.", "The council withdrew the pub's licence.",
             "All rights reserved.", "Copyright law protects authors and their heirs.",
@@ -59,9 +84,9 @@ ORDINARY = ("You need a driving licence to rent a car.", "The council withdrew t
 TERMS = (r"(?i)licen[sc]e|permission is hereby|redistribution and use|free software foundation|"
          r"public domain|waived all copyright|all rights reserved|copyright|\bCC0\b")
 # Texts without any of these cannot repeat MIN_MATCH of a notice: too few of its word triples are left.
-CUES = (r"(?i)licen[sc]e|copyright|all rights reserved|public domain|\bCC0\b|\bCC\b|hereby|software|documentation|"
+CUES = (r"(?i)licen[sc]e|copyright|all rights reserved|public domain|\bCC0\b|\bCC\b|hereby|software|documentation|\bmodify\b|\bfee\b|"
         r"\bthe\W+MIT\b|\bBSD\b|compliance|redistribut|binary|modification|permitted|dedicated|"
-        r"waived|extent|source code|mozilla|\bGNU\b|commons")
+        r"waived|extent|source code|mozilla|eclipse|\bGNU\b|commons")
 SPAN_WORDS = 40           # more than the longest notice has; a notice may run on so far after its first line
 
 
@@ -96,9 +121,13 @@ def fit(docs: DataFrame, seed: int = 3, rows: int = SAMPLE_ROWS) -> LicenseModel
     A third of the rows is held out to set how sure a prediction has to be: between 0.5 and
     0.9, so that a few odd paragraphs in a small sample cannot rule out every notice.
     """
+    place = F.xxhash64("p", F.lit(seed))
+    # Only a few times as many rows as wanted are compared, however many documents there are.
+    share = min(1.0, 8 * rows / max(1, docs.count()))
     plain = [r["p"] for r in docs.select(F.split("text", "\n")[0].alias("p"))
-             .where(F.length("p").between(1, 2000) & ~F.col("p").rlike(CUES))
-             .orderBy(F.xxhash64("p", F.lit(seed)), "p").limit(rows).collect()]
+             .where((place <= int((share - 0.5) * (2 ** 64 - 2 ** 12)))
+                    & F.length("p").between(1, 2000) & ~F.col("p").rlike(CUES))
+             .distinct().orderBy(place, "p").limit(rows).collect()]
     rng = random.Random(seed)
     families = (UNKNOWN, *NOTICES)
 
@@ -156,8 +185,8 @@ def _passages(docs: DataFrame) -> DataFrame:
                       & (s["here"] > s["after"]) & (s["here"] >= s["before"]))
     alone = F.col("text").rlike(CUES) & (F.array_max(_shares(F.col("text"))) >= MIN_MATCH)
     return (df.withColumn("text", F.when(alone, F.col("text")).when(starts, F.col("span"))
-                          .when(F.col("text").rlike(TERMS), F.col("text")))
-            .where("text is not null").select("doc_id", "line", "text"))
+                          .when(F.col("text").rlike(TERMS), F.col("text")).otherwise(""))
+            .where("text != ''").select("doc_id", "line", "text"))
 
 
 def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -179,7 +208,15 @@ def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
               .withColumn("triples", _runs(F.col("words"), 3)))
     match = F.array_max(F.transform(notices[F.col("best")], lambda n: F.size(
         F.array_intersect(n, F.col("triples"))) / F.size(F.array_distinct(n))))
-    sure = (F.col("probability") >= model.cutoff) & (F.col("match") >= MIN_MATCH)
+    text = F.lower("text")
+
+    def holds(patterns: dict[str, str], default: bool) -> Column:
+        """Whether the text holds the pattern of the best family; ``default`` for families without one."""
+        found = F.create_map(*(F.lit(x) for pair in patterns.items() for x in pair))[F.col("best")]
+        return F.coalesce(F.regexp_like(text, found), F.lit(default))
+
+    sure = ((F.col("probability") >= model.cutoff) & (F.col("match") >= MIN_MATCH) & ~text.rlike(DENIED)
+            & holds(OWN, True) & ~holds(OTHERS, False))
     return scored.withColumn("match", match).select(
         "doc_id", (F.col("line") + 1).alias("line"), F.col("text").alias("paragraph"),
         F.when(sure, F.col("best")).otherwise(UNKNOWN).alias("family"), "probability", "match")
