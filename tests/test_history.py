@@ -98,6 +98,14 @@ def test_ratings_at_the_same_time_are_no_history(spark):
                    (1, 3): (2, 3.0, 0, None, 3.5), (2, 3): (0, None, 1, 5.0, None)}
 
 
+def test_training_rows_are_dealt_twice(spark, sf001):
+    log, movies = read_table(spark, sf001, "user_ratings"), read_table(spark, sf001, "movies")
+    plan = history.ranking_training_table(log, movies)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 3     # by user once, by movie and day for the rows and their totals
+    assert "hashpartitioning(user_id" in plan and "rated_at" not in " ".join(
+        line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
 def test_each_year_is_predicted_from_earlier_ones(spark, sf001):
     got = collaborative.backtest_by_year(spark, sf001).toPandas().set_index("year")
     log = ops.valid_ratings(read_table(spark, sf001, "user_ratings")).toPandas()
