@@ -111,6 +111,23 @@ def test_approximate_search_reports_exact_scores(spark):
     assert len(exact_all.merge(exact, on=["query_item", "item"])) == len(exact)
 
 
+def test_common_terms_pair_no_rows(spark):
+    rnd = random.Random(4)
+    rows = []
+    for i in range(400):
+        terms = {"common": 0.2 * rnd.random(), "usual": 0.3, f"rare{rnd.randint(0, 20)}": 1.0, f"odd{rnd.randint(0, 90)}": rnd.random()}
+        norm = math.sqrt(sum(w * w for w in terms.values()))
+        rows += [(i, t, w / norm) for t, w in terms.items()]
+    vectors = spark.createDataFrame(rows, "id bigint, term string, weight double")
+    approx = similarity.approx_nearest(vectors, vectors.select("id"), max_df=30)
+    # Vectors meet by blocks; a join on terms would grow with the square of how many items have one.
+    plan = approx._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "term#" in line.split("Join", 1)[1]]
+    exact = similarity.nearest(vectors, vectors.select("id"), vectors.select("id")).where("score > 0")
+    key = ["query_item", "rank", "item", F.round("score", 9).alias("score")]
+    assert approx.count() == 4000 and approx.select(*key).exceptAll(exact.select(*key)).count() == 0
+
+
 def test_tokens_match_python_regex_on_random_text(spark):
     import regex
     rnd = random.Random(11)
