@@ -61,4 +61,5 @@ def ranking_training_table(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "genre_mean", F.when(F.col("genre").isNotNull(), F.try_divide(total, n)))
     facts = ["user_count", "user_mean", "movie_count", "movie_mean"]
     return by_genre.groupBy(*ops.RATING_COLUMNS).agg(
-        *(F.first(c).alias(c) for c in facts), F.avg("genre_mean").alias("taste_mean"))
+        *(F.first(c).alias(c) for c in facts), F.avg("genre_mean").alias("taste_mean")).select(
+        "user_id", "movie_id", "rated_at", "rating", *facts, "taste_mean")
