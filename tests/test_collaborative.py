@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
@@ -33,6 +34,26 @@ def test_fit_beats_the_mean(fitted):
     assert err < base
 
 
+def _shuffle_files(spark) -> set[str]:
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+
+def test_earlier_fits_leave_no_shuffle_files(spark, sf001):
+    valid = ops.valid_ratings(read_table(spark, sf001, "user_ratings"))
+    before = _shuffle_files(spark)
+    cf.fit(valid, 4, max_iter=5)
+    first = _shuffle_files(spark) - before
+    # Those of the ratings by user and by movie and of the last iteration, not of all five.
+    assert 0 < len({f.split("/shuffle_")[1].split("_")[0] for f in first}) <= 8
+    for _ in range(2):
+        cf.fit(valid, 4, max_iter=1)
+    deadline = time.time() + 20
+    while first & _shuffle_files(spark) and time.time() < deadline:
+        time.sleep(0.2)
+    assert not first & _shuffle_files(spark)
+
+
 def test_prediction_is_dot_product_of_factors(fitted):
     valid, model = fitted
     pred = cf.predict(model, valid.limit(50)).toPandas()
