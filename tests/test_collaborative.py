@@ -215,3 +215,26 @@ def test_short_factors_are_not_scored_for_satisfied_users(spark):
     longest = [max(np.linalg.norm(items[i]) for i in range(b, b + 20)) for b in (0, 20, 40)]
     sent = {tuple(r) for r in reachable_blocks(uf, first, longest, 5).select("id", "rb").collect()}
     assert sent == {(0, 1), (0, 2)}
+
+
+def test_only_items_within_reach_are_scored(monkeypatch):
+    import pandas as pd
+
+    from marquee.operators import recommend
+
+    rng = np.random.default_rng(3)
+    items = rng.normal(size=(20_000, 4)) * np.linspace(0.01, 1, 20_000)[:, None] ** 2
+    items[-50:-40] = items[-50]      # equal scores go by id
+    users = rng.normal(size=(300, 4))
+    rated = {u: rng.integers(19_000, 20_000, 200).tolist() + [99_999] for u in range(0, 300, 3)}
+    left = pd.concat([pd.DataFrame({"id": range(300), "rated": None, "features": list(users)}),
+                      pd.DataFrame({"id": list(rated), "rated": list(rated.values()), "features": None})])
+    sizes, best_columns = [], recommend.best_columns
+    monkeypatch.setattr(recommend, "best_columns", lambda keys, k: sizes.append(keys.size) or best_columns(keys, k))
+    got = recommend._block_top(left, pd.DataFrame({"id": range(20_000), "features": list(items)}), 10)
+    scores = (users @ items.T).astype(np.float32)
+    for u, seen in rated.items():
+        scores[u, [i for i in seen if i < 20_000]] = -np.inf
+    found = got.groupby("user_id").movie_id.apply(list)
+    assert all(found[u] == np.argsort(-row, kind="stable")[:10].tolist() for u, row in enumerate(scores))
+    assert sum(sizes) < 300 * 20_000 / 4
